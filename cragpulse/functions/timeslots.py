@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Europe/Berlin"
 SLOT_MINUTES = 20
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Stored history text: year/month/day hour:minute, hour and minute may be unpadded.
 _LOG_TIME_RE = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2})$"
@@ -57,7 +56,8 @@ def second_of_day(ts: Column) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("SECOND", EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, ts)
 
 
 def snap_to_slot(local_ts: Column) -> Column:

@@ -218,3 +218,189 @@ def export_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "repaired_csv")
     repair_plan.write_repaired_csv(repair_plan.repaired(_readings(spark, tables_dir)), path)
     return repair_plan.read_repaired_csv(spark, path)
+
+
+# --- catalogue and ingest ------------------------------------------------------
+
+def _ingest(spark: SparkSession, tables_dir: str):
+    from cragpulse.plans.ingest import IngestInputs
+
+    return IngestInputs.from_tables(_tables(spark, tables_dir))
+
+
+def read_site_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import catalog
+
+    return catalog.read_site_catalog(_tables(spark, tables_dir).gyms())
+
+
+def site_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import catalog
+
+    return catalog.site_locations(_tables(spark, tables_dir).gyms())
+
+
+def read_feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import catalog
+
+    return catalog.read_feature_vocabulary(_tables(spark, tables_dir).feature_names())
+
+
+def attach_site_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import catalog
+
+    return catalog.attach_site_metadata(_readings(spark, tables_dir), _tables(spark, tables_dir).gyms())
+
+
+def catalog_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import catalog
+
+    t = _tables(spark, tables_dir)
+    return catalog.catalog_issues(t.gyms(), t.routes(), t.weather_obs())
+
+
+def unmatched_board_halls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import catalog
+
+    t = _tables(spark, tables_dir)
+    return catalog.unmatched_board_halls(t.payloads(), t.gyms(), t.routes())
+
+
+def read_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.sources.tables import read_landed_payloads as landed
+
+    return landed(_tables(spark, tables_dir).payloads())
+
+
+def route_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import extract
+
+    t = _tables(spark, tables_dir)
+    return extract.route_sites(t.gyms(), t.routes())
+
+
+def _extractor(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from cragpulse.operators import extract
+
+    i = _ingest(spark, tables_dir)
+    fn = getattr(extract, name)
+    if name in ("extract_crowd_json", "extract_margin_percent", "extract_framed_percent"):
+        return fn(i.pairs(), i.parsed())
+    return fn(i.pairs(), i.parsed(), i.routes_of_gyms())
+
+
+def extract_crowd_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_crowd_json")
+
+
+def extract_margin_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_margin_percent")
+
+
+def extract_pointer_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_pointer_percent")
+
+
+def extract_zone_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_zone_bars")
+
+
+def extract_hall_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_hall_board")
+
+
+def extract_headcount_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_headcount_ratio")
+
+
+def extract_framed_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _extractor(spark, tables_dir, "extract_framed_percent")
+
+
+def dispatch_extractors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).dispatched()
+
+
+def drop_empty_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import extract
+
+    return extract.drop_empty_readings(_ingest(spark, tables_dir).dispatched())
+
+
+def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).weather()
+
+
+def attach_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import weather
+
+    i = _ingest(spark, tables_dir)
+    return weather.attach_weather(i.pairs(), i.weather())
+
+
+def weather_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.operators import weather
+
+    return weather.weather_failures(_tables(spark, tables_dir).weather_obs())
+
+
+def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).runs().select("run_id", "run_started_at", "local_ts")
+
+
+def snap_to_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).runs().select("run_id", "local_ts", "slot_ts")
+
+
+def run_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).runs().select(
+        "run_id", "local_ts", "slot_ts", "stored", "runs_in_slot")
+
+
+def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import ingest
+
+    return ingest.ingest_batch(_ingest(spark, tables_dir))
+
+
+def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import ingest
+
+    return ingest.ingest_run_summary(_ingest(spark, tables_dir))
+
+
+def extraction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined gym runs, written to their own table and read back."""
+    from cragpulse.plans import ingest
+    from cragpulse.session import scratch_path
+    from cragpulse.sources.sinks import append_partitioned, read_partitioned
+
+    rows = ingest.extraction_quarantine(_ingest(spark, tables_dir))
+    path = scratch_path(spark, "quarantine")
+    if not append_partitioned(spark, rows, path, ts_col="slot_ts"):
+        return rows.limit(0)
+    return read_partitioned(spark, path).select("site", "run_id", "scraper", "reason", "slot_ts")
+
+
+def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import ingest
+
+    return ingest.merge_history(_tables(spark, tables_dir).occupancy_log(),
+                                ingest.as_history_rows(_ingest(spark, tables_dir)))
+
+
+def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored history, append the ingested batch, and read the table back."""
+    from pyspark.sql import functions as F
+
+    from cragpulse.plans import ingest
+    from cragpulse.session import scratch_path
+    from cragpulse.sources.sinks import append_partitioned, read_partitioned
+
+    path = scratch_path(spark, "readings")
+    hist = _readings(spark, tables_dir)
+    append_partitioned(spark, hist, path, batch_id="history")
+    batch = ingest.ingest_batch(_ingest(spark, tables_dir)).withColumn(
+        "waiting", F.lit(None).cast("double"))
+    append_partitioned(spark, batch.select(*hist.columns), path)
+    return read_partitioned(spark, path).select(*hist.columns)
