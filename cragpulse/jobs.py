@@ -404,3 +404,98 @@ def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "waiting", F.lit(None).cast("double"))
     append_partitioned(spark, batch.select(*hist.columns), path)
     return read_partitioned(spark, path).select(*hist.columns)
+
+
+# --- forecast --------------------------------------------------------------------
+
+def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    return forecast.training_features(_readings(spark, tables_dir)).select(*forecast.FEATURE_COLUMNS)
+
+
+def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the default boosted trees, save the model, report training errors."""
+    from cragpulse.plans import forecast
+
+    return forecast.train_and_save(spark, _readings(spark, tables_dir), tables_dir)[1]
+
+
+def train_gbt_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the deeper, faster-learning preset and report its training errors."""
+    from cragpulse.plans import forecast
+
+    return forecast.train_and_save(spark, _readings(spark, tables_dir), tables_dir + "#deep",
+                                   forecast.DEEP)[1]
+
+
+def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    return forecast.save_load_check(spark, _readings(spark, tables_dir), tables_dir)
+
+
+def predict_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    readings = _readings(spark, tables_dir)
+    return forecast.predict_occupancy(forecast.load_or_train(spark, readings, tables_dir), readings)
+
+
+def forecast_next_slot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    readings = _readings(spark, tables_dir)
+    model = forecast.load_or_train(spark, readings, tables_dir)
+    return forecast.forecast_next_slot(model, readings, as_of)
+
+
+def scoring_features(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    return forecast.scoring_features(_readings(spark, tables_dir), as_of)
+
+
+def vocabulary_scoring_vector(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    scoring = forecast.scoring_features(_readings(spark, tables_dir), as_of)
+    return forecast.vocabulary_scoring_vector(scoring, _tables(spark, tables_dir).feature_names())
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    return forecast.one_hot_encode(_tables(spark, tables_dir).occupancy_log(), "weather_status")
+
+
+def repeated_kfold_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cragpulse.plans import forecast
+
+    return forecast.repeated_kfold_mae(spark, _readings(spark, tables_dir))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the continuous ingest over everything landed, then read its readings."""
+    from cragpulse.session import scratch_path
+    from cragpulse.streaming.ingest import run_ingest_stream
+
+    return run_ingest_stream(spark, tables_dir, scratch_path(spark, "ingest_stream")).readings_view()
+
+
+def stream_latest_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the continuous ingest and return its live board."""
+    from cragpulse.session import scratch_path
+    from cragpulse.streaming.ingest import run_ingest_stream
+
+    return run_ingest_stream(spark, tables_dir, scratch_path(spark, "live_board")).live_board()
+
+
+def stream_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the history log as a stream into the weekday profile."""
+    from cragpulse.session import scratch_path
+    from cragpulse.streaming.profiles import run_profile_stream
+
+    return run_profile_stream(spark, tables_dir, scratch_path(spark, "weekday_profile_stream")).profile()

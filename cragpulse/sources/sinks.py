@@ -1,4 +1,4 @@
-"""Writers for reading tables: appends partitioned by local date, committed whole.
+"""Writers for reading tables: appends partitioned by date, committed whole.
 
 A batch is first written below a hidden staging folder of the table (names
 starting with ``_`` are ignored by Spark's readers), then the folder is
@@ -7,6 +7,8 @@ batch or none of it. Batches are keyed by ``batch_id``, which keeps
 at-least-once drivers (streaming, retries) exact: because the rename is
 atomic, an existing batch folder is always complete, and a replay of that
 batch (which recomputes the same rows) keeps it as its output.
+
+Table layout: ``<table>/batch=<id>/day=<date>/part-*.parquet``.
 """
 
 from __future__ import annotations
@@ -17,42 +19,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _hpath(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _hpath(spark, path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+def batch_folder(table_path: str, batch_id: str) -> str:
+    return f"{table_path.rstrip('/')}/batch=b{batch_id}"
+
+
+def batch_exists(spark: SparkSession, table_path: str, batch_id: str | None = None) -> bool:
+    """Whether the given batch, or any batch when ``batch_id`` is None, is committed."""
+    if batch_id is not None:
+        fs, p = _fs(spark, batch_folder(table_path, batch_id))
+        return bool(fs.exists(p))
+    fs, root = _fs(spark, table_path)
+    if not fs.exists(root):
+        return False
+    return any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(root))
 
 
 def append_partitioned(spark: SparkSession, rows: DataFrame, table_path: str,
-                       batch_id: str | None = None, ts_col: str = "ts") -> bool:
-    """Append ``rows`` to a table partitioned by ``day`` (local date of ``ts_col``).
+                       batch_id: str | None = None, ts_col: str | None = "ts",
+                       day_col: str | None = None) -> bool:
+    """Append ``rows`` as one batch, partitioned by ``day``.
 
-    Returns False, writing nothing, when the batch is empty. The batch lands in
-    ``<table>/batch=<batch_id>/day=.../`` and becomes visible atomically.
+    ``day`` is ``day_col`` when given, else the date of ``ts_col``; with
+    neither, the batch is not partitioned by day. Returns False, writing
+    nothing, when the batch is empty.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    final = f"{table_path.rstrip('/')}/batch={batch_id}"
-    fs, final_path = _fs(spark, final)
+    fs, final_path = _fs(spark, batch_folder(table_path, batch_id))
     if fs.exists(final_path):
         return True
     if rows.isEmpty():
         return False
     staging = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    out = rows.withColumn("day", F.to_date(F.col(ts_col)))
-    out.write.mode("error").partitionBy("day").parquet(staging)
+    out = rows
+    partition = []
+    if day_col is not None:
+        out = rows.withColumnRenamed(day_col, "day")
+        partition = ["day"]
+    elif ts_col is not None:
+        out = rows.withColumn("day", F.to_date(F.col(ts_col)))
+        partition = ["day"]
+    writer = out.write.mode("error")
+    if partition:
+        writer = writer.partitionBy(*partition)
+    writer.parquet(staging)
     fs.mkdirs(final_path.getParent())
-    if not fs.rename(_path(spark, staging), final_path):
-        raise IOError(f"could not commit batch folder {final}")
+    if not fs.rename(_hpath(spark, staging), final_path):
+        raise IOError(f"could not commit batch folder {final_path}")
     return True
 
 
-def read_partitioned(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """Read a table written by ``append_partitioned``; ``batch`` and ``day`` are columns."""
-    reader = spark.read.option("basePath", table_path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{table_path.rstrip('/')}/batch=*")
+def read_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read every committed batch; ``batch`` (and ``day``) become columns."""
+    return spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*")
