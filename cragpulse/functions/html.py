@@ -45,14 +45,27 @@ def _first(text: Column, pattern: str, group: int = 1) -> Column:
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
 
 
-def pointer_left(body: Column) -> Column:
-    """N of the first ``left: N%`` in the style of the first pointer-image div."""
-    tag = _first(visible_markup(body), _POINTER_DIV_RE, 0)
-    style = F.when(
+def pointer_tag(visible: Column) -> Column:
+    """The first opening div tag whose classes include pointer-image."""
+    return _first(visible, _POINTER_DIV_RE, 0)
+
+
+def style_attribute(tag: Column) -> Column:
+    """The value of a tag's style attribute, in either quote style."""
+    return F.when(
         tag.rlike(_STYLE_ATTR_RE),
         F.concat(F.regexp_extract(tag, _STYLE_ATTR_RE, 1), F.regexp_extract(tag, _STYLE_ATTR_RE, 2)),
     )
-    return _first(style, _LEFT_PCT_RE).try_cast("double")
+
+
+def pointer_left(body: Column) -> Column:
+    """N of the first ``left: N%`` in the style of the first pointer-image div.
+
+    For wide projections, compute the stages (``visible_markup``,
+    ``pointer_tag``, ``style_attribute``, ``first_left``) as separate
+    columns so each regex runs once per page.
+    """
+    return first_left(style_attribute(pointer_tag(visible_markup(body))))
 
 
 def first_left(body: Column) -> Column:
@@ -70,9 +83,8 @@ def margin_left(body: Column) -> Column:
     return _first(body, _MARGIN_RE).try_cast("double")
 
 
-def iframe_src(body: Column) -> Column:
-    """The src of the first iframe element, or null when there is none."""
-    visible = visible_markup(body)
+def iframe_src(visible: Column) -> Column:
+    """The src of the first iframe element of visible markup, or null when there is none."""
     return F.when(
         visible.rlike(_IFRAME_SRC_RE),
         F.concat(*[F.regexp_extract(visible, _IFRAME_SRC_RE, g) for g in (1, 2, 3)]),

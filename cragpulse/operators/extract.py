@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cragpulse.functions import html
 from cragpulse.functions import numbers
 from cragpulse.operators.joins import broadcast_if_small, pair_runs_with_catalog
+from cragpulse.operators.partitioning import spread
 
 CROWD_SUFFIX = "/crowd-indicator"
 ROUTED_SCRAPERS = ("pointer", "zone_bars", "hall_board", "headcount")
@@ -108,35 +109,71 @@ def _counter_value(body: Column) -> Column:
     return F.when(usable, F.floor(ratio) + F.lit(0.0)).cast("double")
 
 
-def parsed_responses(payloads: DataFrame, gyms: DataFrame, routes: DataFrame) -> DataFrame:
-    """Latest responses with the fields their roles need; bodies dropped.
+PARSED_FIELDS = ["crowd", "margin", "width", "halls", "counter", "frame_left", "pointer", "frame_url"]
+
 
-    Every 200 GET response also gets ``frame_left`` (first ``left: N%``), so a
-    framed document can be read wherever its resolved URL points.
+def parse_payloads(payloads: DataFrame, roles: DataFrame) -> DataFrame:
+    """Every landed response with the fields its URL's roles need; no body.
+
+    Runs map-side: the role table is a catalogue-sized dimension joined by
+    broadcast, and readers that build on each other run in successive
+    projections, so an intermediate (the page without comments, a tag, a
+    link) is computed once per response rather than once per use.
     """
-    resp = latest_responses(payloads)
-    roles = broadcast_if_small(endpoint_roles(gyms, routes))
-    tagged = resp.join(roles, ["method", "url"], "left").withColumn(
+    tagged = spread(payloads).join(F.broadcast(roles), ["method", "url"], "left").withColumn(
         "roles", F.coalesce("roles", F.array().cast("array<string>"))
     )
 
     def has(role: str) -> Column:
-        return F.array_contains(F.col("roles"), role)
+        return F.array_contains(F.col("roles"), role) & (F.col("status_code") == 200)
 
+    keep = ["run_id", "method", "url", "status_code", "fetched_at", "payload_id"]
     body = F.col("body")
-    ok200 = F.col("status_code") == 200
-    return tagged.select(
-        "run_id", "method", "url", "status_code", "fetched_at", "payload_id", "roles",
-        F.when(has("crowd") & ok200, _crowd_fields(body)).alias("crowd"),
-        F.when(has("home") & ok200, html.margin_left(body)).alias("margin"),
-        F.when(has("pointer") & ok200, html.pointer_left(body)).alias("pointer"),
-        F.when(has("zone_bars") & ok200, html.first_width(body)).alias("width"),
-        F.when(has("hall_board") & ok200, html.board_halls(body)).alias("halls"),
-        F.when(has("headcount") & ok200, _counter_value(body)).alias("counter"),
-        F.when(has("framed_page") & ok200,
-               html.resolve_url(F.col("url"), html.iframe_src(body))).alias("frame_url"),
-        F.when((F.col("method") == "GET") & ok200, html.first_left(body)).alias("frame_left"),
+    stage1 = tagged.select(
+        *keep, "roles", "body",
+        F.when(has("pointer") | has("framed_page"), html.visible_markup(body)).alias("_visible"),
+    )
+    visible = F.col("_visible")
+    stage2 = stage1.select(
+        *keep,
+        F.when(has("crowd"), _crowd_fields(body)).alias("crowd"),
+        F.when(has("home"), html.margin_left(body)).alias("margin"),
+        F.when(has("zone_bars"), html.first_width(body)).alias("width"),
+        F.when(has("hall_board"), html.board_halls(body)).alias("halls"),
+        F.when(has("headcount"), _counter_value(body)).alias("counter"),
+        F.when((F.col("method") == "GET") & (F.col("status_code") == 200), html.first_left(body)).alias("frame_left"),
+        F.when(has("pointer"), html.pointer_tag(visible)).alias("_tag"),
+        F.when(has("framed_page"), html.iframe_src(visible)).alias("_ref"),
+    )
+    stage3 = stage2.select(
+        *keep, "crowd", "margin", "width", "halls", "counter", "frame_left", "_ref",
+        html.style_attribute(F.col("_tag")).alias("_style"),
+    )
+    return stage3.select(
+        *keep, "crowd", "margin", "width", "halls", "counter", "frame_left",
+        html.first_left(F.col("_style")).alias("pointer"),
+        F.when(F.col("_ref").isNotNull(), html.resolve_url(F.col("url"), F.col("_ref"))).alias("frame_url"),
+    )
+
+
+def parsed_responses(payloads: DataFrame, gyms: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per run, method and URL: the parsed fields of the response the run uses.
+
+    Parsing happens before the pick of the latest fetch, so only the small
+    parsed fields are shuffled; response bodies never leave their scan task.
+    Every 200 GET response also gets ``frame_left`` (first ``left: N%``), so
+    a framed document can be read wherever its resolved URL points.
+    """
+    parsed = parse_payloads(payloads, endpoint_roles(gyms, routes))
+    keys = ["run_id", "method", "url"]
+    picked = parsed.groupBy(*keys).agg(
+        F.max_by(
+            F.struct("status_code", "fetched_at", "payload_id", *PARSED_FIELDS),
+            F.struct("fetched_at", "payload_id"),
+        ).alias("r")
     )
+    return picked.select(*keys, *[F.col(f"r.{c}").alias(c) for c in
+                                  ["status_code", "fetched_at", "payload_id", *PARSED_FIELDS]])
 
 
 def gym_runs(payloads: DataFrame, gyms: DataFrame) -> DataFrame:

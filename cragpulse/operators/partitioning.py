@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for CPU-heavy, row-local work.
+
+    A small input can arrive as a single file split, which would run a
+    regex-heavy or iterative stage in one task. Inputs with fewer partitions
+    than cores are spread round-robin; large inputs keep their own splits and
+    pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

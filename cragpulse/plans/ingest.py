@@ -18,6 +18,7 @@ from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators import extract as ex
 from cragpulse.operators.layouts import attach_layout
 from cragpulse.operators.weather import normalize_weather
+from cragpulse.session import checkpoint_root
 from cragpulse.sources.tables import TableSet
 
 INGEST_START = "07:00"
@@ -59,7 +60,12 @@ class IngestInputs:
         return self._cache[key]
 
     def parsed(self) -> DataFrame:
-        return self._memo("parsed", lambda: ex.parsed_responses(self.payloads, self.gyms, self.routes))
+        """Parsed responses, checkpointed: every extractor and report reads them,
+        and a lost executor then re-reads small files instead of re-parsing pages."""
+        def build() -> DataFrame:
+            checkpoint_root(self.payloads.sparkSession)
+            return ex.parsed_responses(self.payloads, self.gyms, self.routes).checkpoint(eager=True)
+        return self._memo("parsed", build)
 
     def pairs(self) -> DataFrame:
         return self._memo("pairs", lambda: ex.gym_runs(self.payloads, self.gyms))
