@@ -77,9 +77,12 @@ def tagged_union(payloads: DataFrame, weather: DataFrame) -> DataFrame:
 class StreamingIngest:
     """Folders and per-batch logic of one continuous ingest."""
 
-    def __init__(self, spark: SparkSession, tables: TableSet, work_dir: str):
+    def __init__(self, spark: SparkSession, tables: TableSet, work_dir: str,
+                 payloads_path: str | None = None, weather_path: str | None = None):
         self.spark = spark
         self.tables = tables
+        self.payloads_path = payloads_path or tables.path("payloads")
+        self.weather_path = weather_path or tables.path("weather_obs")
         self.work_dir = work_dir.rstrip("/")
         self.landed_payloads = f"{self.work_dir}/landed/payloads"
         self.landed_weather = f"{self.work_dir}/landed/weather"
@@ -166,10 +169,8 @@ class StreamingIngest:
     # -- driver ----------------------------------------------------------------------
 
     def start(self, max_files_per_trigger: int | None = None, processing_time: str | None = None):
-        payloads = file_stream(self.spark, self.tables.path("payloads"), PAYLOADS_SCHEMA,
-                               max_files_per_trigger)
-        weather = file_stream(self.spark, self.tables.path("weather_obs"), WEATHER_OBS_SCHEMA,
-                              max_files_per_trigger)
+        payloads = file_stream(self.spark, self.payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
+        weather = file_stream(self.spark, self.weather_path, WEATHER_OBS_SCHEMA, max_files_per_trigger)
         writer = tagged_union(payloads, weather).writeStream.foreachBatch(self.process).option(
             "checkpointLocation", self.checkpoint)
         if processing_time:

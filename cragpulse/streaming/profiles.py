@@ -22,9 +22,10 @@ from cragpulse.streaming.ingest import file_stream
 
 
 class StreamingProfile:
-    def __init__(self, spark: SparkSession, tables: TableSet, work_dir: str):
+    def __init__(self, spark: SparkSession, tables: TableSet, work_dir: str, log_path: str | None = None):
         self.spark = spark
         self.tables = tables
+        self.log_path = log_path or tables.path("occupancy_log")
         self.work_dir = work_dir.rstrip("/")
         self.snapshots = f"{self.work_dir}/snapshots"
         self.checkpoint = f"{self.work_dir}/_checkpoint"
@@ -33,8 +34,7 @@ class StreamingProfile:
         append_partitioned(self.spark, batch, self.snapshots, f"{batch_id:012d}", ts_col=None)
 
     def start(self, max_files_per_trigger: int | None = None):
-        log = file_stream(self.spark, self.tables.path("occupancy_log"), OCCUPANCY_LOG_SCHEMA,
-                          max_files_per_trigger)
+        log = file_stream(self.spark, self.log_path, OCCUPANCY_LOG_SCHEMA, max_files_per_trigger)
         partials = profile_partials(load_history(log, self.tables.zone_layouts()))
         return (
             partials.writeStream.outputMode("complete")
