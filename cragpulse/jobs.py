@@ -499,3 +499,15 @@ def stream_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cragpulse.streaming.profiles import run_profile_stream
 
     return run_profile_stream(spark, tables_dir, scratch_path(spark, "weekday_profile_stream")).profile()
+
+
+# --- further reports ------------------------------------------------------------------
+
+def occupancy_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each weather state moves the crowd: mean occupancy per gym, zone and state."""
+    return profiles.occupancy_by_weather(_readings(spark, tables_dir))
+
+
+def busiest_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest weekday time slots of every gym zone."""
+    return profiles.busiest_slots(profiles.weekday_profile(_readings(spark, tables_dir)))

@@ -95,13 +95,13 @@ def list_sites(log: DataFrame, gyms: DataFrame) -> DataFrame:
 
     names = log.select(F.col("gym_name").alias("site")).filter(F.col("site").isNotNull()).distinct()
     catalog = gyms.select(F.col("gym_name").alias("site"), F.lit(True).alias("in_catalog"))
-    n_catalog = gyms.agg(F.count(F.lit(1)).alias("catalog_sites"))
+    n_catalog = gyms.select(F.count(F.lit(1))).scalar()
     flagged = names.join(catalog.dropDuplicates(["site"]), "site", "left").withColumn(
         "in_catalog", F.coalesce("in_catalog", F.lit(False))
     )
     numbered = number_in_order(flagged, ["site"], "pos")
-    return numbered.crossJoin(n_catalog).select(
-        "site", F.col("pos").cast("int").alias("pos"), "in_catalog", "catalog_sites"
+    return numbered.select(
+        "site", F.col("pos").cast("int").alias("pos"), "in_catalog", n_catalog.alias("catalog_sites")
     )
 
 
@@ -110,3 +110,26 @@ def recent_site_days(recent: DataFrame) -> DataFrame:
     return recent.groupBy("site", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("ts").alias("n_times")
     )
+
+
+def occupancy_by_weather(readings: DataFrame) -> DataFrame:
+    """Rounded mean occupancy per gym, zone and weather state, with the reading count."""
+    known = readings.filter(F.col("weather_status").isNotNull())
+    agg = known.groupBy("site", "zone", "weather_status").agg(
+        F.sum(F.col("occupancy").cast(_EXACT)).alias("occ_sum"), F.count("occupancy").alias("n"),
+    )
+    return agg.select("site", "zone", "weather_status", exact_mean("occ_sum", "n").alias("mean_occupancy"), "n")
+
+
+def busiest_slots(profile: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` weekday slots with the highest mean occupancy per gym and zone.
+
+    Ranked within each (site, zone) series, whose profile holds at most one
+    row per weekday and time of day; ties go to the earlier weekday and time.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("site", "zone").orderBy(F.col("mean_occupancy").desc(), "weekday", "hhmm")
+    ranked = profile.filter(F.col("mean_occupancy").isNotNull()).withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= k).select(
+        "site", "zone", F.col("rank").cast("int").alias("rank"), "weekday", "hhmm", "mean_occupancy", "n")

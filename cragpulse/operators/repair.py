@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators.series import dedupe_readings
+from cragpulse.session import checkpoint_root
 
 DEFAULT_START = "07:20"
 DEFAULT_END = "23:40"
@@ -85,8 +86,15 @@ def remove_off_grid(readings: DataFrame, grid: Grid | None = None) -> DataFrame:
 
 
 def insert_missing_slots(readings: DataFrame, grid: Grid | None = None) -> DataFrame:
-    """Last reading per (site, zone, ts) plus a null placeholder per missing slot."""
-    s = dedupe_readings(readings).select(*SLOT_COLUMNS)
+    """Last reading per (site, zone, ts) plus a null placeholder per missing slot.
+
+    The de-duplicated series feeds the grid bounds, the missing-slot
+    anti-join and the union, so it is checkpointed once: the history is
+    parsed a single time and the later window pass restarts from it after a
+    failure.
+    """
+    checkpoint_root(readings.sparkSession)
+    s = dedupe_readings(readings).select(*SLOT_COLUMNS).checkpoint(eager=True)
     missing = find_missing_slots(s, grid)
     placeholders = missing.select(
         "site", "zone", "ts",
