@@ -2,13 +2,14 @@
 
 The plan reads every landed response once:
 
-1. ``latest_responses`` keeps, per run, method and URL, the fetch with the
-   latest ``fetched_at`` (ties: larger ``payload_id``); re-delivered copies
-   are identical, so they collapse in the same aggregation.
-2. ``parsed_responses`` tags each response with the roles its URL plays (a
-   small dimension built from the catalogue) and runs only the readers those
-   roles need. The result holds a few small columns per response; bodies are
-   dropped before any join.
+1. ``parse_payloads`` tags each response with the roles its URL plays (a
+   small dimension built from the catalogue, joined by broadcast) and runs
+   only the readers those roles need, right after the scan. Bodies are
+   dropped there and never shuffled.
+2. ``parsed_responses`` keeps, per run, method and URL, the parsed fields of
+   the fetch with the latest ``fetched_at`` (ties: larger ``payload_id``);
+   re-delivered copies are identical, so they collapse in the same
+   aggregation.
 3. Each extractor joins its gyms' (gym, run) work list to the parsed
    responses on (run, URL) and turns the parsed fields into ``zones`` and
    ``parse_ok``. Failures give ``zones = [0]`` and ``parse_ok = false``.
@@ -34,18 +35,6 @@ def _zero() -> Column:
     return F.array(F.lit(0.0))
 
 
-def latest_responses(payloads: DataFrame) -> DataFrame:
-    """The response each run uses per (method, URL): latest fetch, then larger id."""
-    keys = ["run_id", "method", "url"]
-    picked = payloads.groupBy(*keys).agg(
-        F.max_by(
-            F.struct("status_code", "body", "fetched_at", "payload_id"),
-            F.struct("fetched_at", "payload_id"),
-        ).alias("r")
-    )
-    return picked.select(*keys, "r.status_code", "r.body", "r.fetched_at", "r.payload_id")
-
-
 def route_sites(gyms: DataFrame, routes: DataFrame) -> DataFrame:
     """Per gym, the rows of the first matching route of its scraper.
 

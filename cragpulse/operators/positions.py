@@ -26,8 +26,11 @@ def number_in_order(df: DataFrame, order: list[str | Column], name: str = "pos")
     identical rows.
     """
     checkpoint_root(df.sparkSession)
-    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.checkpoint(eager=True)
+    # The row id as last sort key lets the range partitioner split a long run
+    # of identical rows (replayed copies) instead of sending it to one task.
+    tie = F.monotonically_increasing_id().alias("_tie")
+    ids = df.select("*", tie).orderBy(*order, "_tie").drop("_tie")
+    ids = ids.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
