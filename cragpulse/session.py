@@ -16,8 +16,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``. When the setting is
     missing and Spark runs in local mode, a fresh folder under the system
-    temporary directory is created and registered; on a cluster a missing
-    setting is an error, because machine-local folders are not shared.
+    temporary directory is registered as the checkpoint folder; on a cluster
+    a missing setting is an error, because machine-local folders are not
+    shared.
     """
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
@@ -27,7 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
         root = tempfile.mkdtemp(prefix="cragpulse-checkpoint-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
