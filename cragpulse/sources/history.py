@@ -81,3 +81,37 @@ def parse_format_time(log: DataFrame) -> DataFrame:
     times = log.select("time").distinct()
     parsed = times.withColumn("ts", ts_fn.parse_log_time(F.col("time")))
     return parsed.withColumn("formatted", ts_fn.format_log_time(F.col("ts")))
+
+
+def read_history_csv(spark, path: str) -> DataFrame:
+    """Read reading history stored as headed CSV, in either stored layout.
+
+    The current layout has ``time`` first; the repaired layout has
+    ``current_time`` (and a ``zone`` column). Every field is read as text
+    with an explicit schema, exactly as ``occupancy_log`` stores it, so the
+    same parser handles both; a repaired file's time column is renamed to
+    ``time``. Numbers are cast afterwards, never inferred.
+    """
+    from pyspark.sql import types as T
+
+    header = spark.read.text(path).limit(1).first()
+    names = [c.strip() for c in (header[0] if header else "").split(",")]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = spark.read.schema(schema).options(header="true", quote='"', escape='"').csv(path)
+    if "current_time" in names:
+        rows = rows.withColumnRenamed("current_time", "time")
+    typed = rows.select(
+        *[F.col(c) for c in ("time", "gym_name", "occupancy")],
+        *[F.col(c).try_cast("double").alias(c) if c in ("weather_temp", "waiting") else F.col(c)
+          for c in rows.columns if c not in ("time", "gym_name", "occupancy")],
+    )
+    return typed
+
+
+def write_history_quarantine(spark, log: DataFrame, layouts: DataFrame, quarantine_path: str) -> DataFrame:
+    """Typed readings; history rows whose time does not parse go to their own table."""
+    from cragpulse.sources.sinks import append_partitioned
+
+    readings, quarantine = load_history_with_quarantine(log, layouts)
+    append_partitioned(spark, quarantine, quarantine_path, ts_col=None)
+    return readings
