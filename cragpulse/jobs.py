@@ -9,12 +9,21 @@ below ``spark.checkpoint.dir`` and return what they wrote).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cragpulse.operators import profiles, series
+from cragpulse.functions.timeslots import parse_log_time
+from cragpulse.operators import catalog, extract, profiles, series, weather
 from cragpulse.operators import repair as rp
+from cragpulse.plans import forecast, ingest
 from cragpulse.plans import repair as repair_plan
+from cragpulse.plans.ingest import IngestInputs
+from cragpulse.session import scratch_path
 from cragpulse.sources import history
+from cragpulse.sources.sinks import append_partitioned, read_partitioned
 from cragpulse.sources.tables import TableSet
+from cragpulse.sources.tables import read_landed_payloads as landed
+from cragpulse.streaming.ingest import run_ingest_stream
+from cragpulse.streaming.profiles import run_profile_stream
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -62,8 +71,6 @@ def _default_site_day(readings: DataFrame) -> DataFrame:
 def filter_site_day(spark: SparkSession, tables_dir: str, site: str | None = None,
                     day=None) -> DataFrame:
     """One gym's readings on one date; defaults to the busiest gym's latest date."""
-    from pyspark.sql import functions as F
-
     r = _readings(spark, tables_dir)
     if site is not None and day is not None:
         return series.filter_site_day(r, site, day)
@@ -80,8 +87,6 @@ def filter_site_day(spark: SparkSession, tables_dir: str, site: str | None = Non
 def filter_site_weekday(spark: SparkSession, tables_dir: str, site: str | None = None,
                         weekday: int = 0) -> DataFrame:
     """One gym's readings on one weekday; defaults to the busiest gym and Monday."""
-    from pyspark.sql import functions as F
-
     r = _readings(spark, tables_dir)
     if site is not None:
         return series.filter_site_weekday(r, site, weekday)
@@ -126,8 +131,6 @@ def next_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from cragpulse.functions.timeslots import parse_log_time
 
     t = _tables(spark, tables_dir)
     zoned = history.split_zones(t.occupancy_log(), t.zone_layouts()).withColumn(
@@ -213,8 +216,6 @@ def repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the repaired history as CSV below the checkpoint root and read it back."""
-    from cragpulse.session import scratch_path
-
     path = scratch_path(spark, "repaired_csv")
     repair_plan.write_repaired_csv(repair_plan.repaired(_readings(spark, tables_dir)), path)
     return repair_plan.read_repaired_csv(spark, path)
@@ -223,64 +224,54 @@ def export_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- catalogue and ingest ------------------------------------------------------
 
 def _ingest(spark: SparkSession, tables_dir: str):
-    from cragpulse.plans.ingest import IngestInputs
 
     return IngestInputs.from_tables(_tables(spark, tables_dir))
 
 
 def read_site_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import catalog
 
     return catalog.read_site_catalog(_tables(spark, tables_dir).gyms())
 
 
 def site_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import catalog
 
     return catalog.site_locations(_tables(spark, tables_dir).gyms())
 
 
 def read_feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import catalog
 
     return catalog.read_feature_vocabulary(_tables(spark, tables_dir).feature_names())
 
 
 def attach_site_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import catalog
 
     return catalog.attach_site_metadata(_readings(spark, tables_dir), _tables(spark, tables_dir).gyms())
 
 
 def catalog_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import catalog
 
     t = _tables(spark, tables_dir)
     return catalog.catalog_issues(t.gyms(), t.routes(), t.weather_obs())
 
 
 def unmatched_board_halls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import catalog
 
     t = _tables(spark, tables_dir)
     return catalog.unmatched_board_halls(t.payloads(), t.gyms(), t.routes())
 
 
 def read_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.sources.tables import read_landed_payloads as landed
 
     return landed(_tables(spark, tables_dir).payloads())
 
 
 def route_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import extract
 
     t = _tables(spark, tables_dir)
     return extract.route_sites(t.gyms(), t.routes())
 
 
 def _extractor(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    from cragpulse.operators import extract
 
     i = _ingest(spark, tables_dir)
     fn = getattr(extract, name)
@@ -322,7 +313,6 @@ def dispatch_extractors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_empty_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import extract
 
     return extract.drop_empty_readings(_ingest(spark, tables_dir).dispatched())
 
@@ -332,14 +322,12 @@ def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import weather
 
     i = _ingest(spark, tables_dir)
     return weather.attach_weather(i.pairs(), i.weather())
 
 
 def weather_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.operators import weather
 
     return weather.weather_failures(_tables(spark, tables_dir).weather_obs())
 
@@ -358,23 +346,17 @@ def run_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import ingest
 
     return ingest.ingest_batch(_ingest(spark, tables_dir))
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import ingest
 
     return ingest.ingest_run_summary(_ingest(spark, tables_dir))
 
 
 def extraction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined gym runs, written to their own table and read back."""
-    from cragpulse.plans import ingest
-    from cragpulse.session import scratch_path
-    from cragpulse.sources.sinks import append_partitioned, read_partitioned
-
     rows = ingest.extraction_quarantine(_ingest(spark, tables_dir))
     path = scratch_path(spark, "quarantine")
     if not append_partitioned(spark, rows, path, ts_col="slot_ts"):
@@ -383,7 +365,6 @@ def extraction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import ingest
 
     return ingest.merge_history(_tables(spark, tables_dir).occupancy_log(),
                                 ingest.as_history_rows(_ingest(spark, tables_dir)))
@@ -391,11 +372,7 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the stored history, append the ingested batch, and read the table back."""
-    from pyspark.sql import functions as F
 
-    from cragpulse.plans import ingest
-    from cragpulse.session import scratch_path
-    from cragpulse.sources.sinks import append_partitioned, read_partitioned
 
     path = scratch_path(spark, "readings")
     hist = _readings(spark, tables_dir)
@@ -409,41 +386,33 @@ def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- forecast --------------------------------------------------------------------
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import forecast
 
     return forecast.training_features(_readings(spark, tables_dir)).select(*forecast.FEATURE_COLUMNS)
 
 
 def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the default boosted trees, save the model, report training errors."""
-    from cragpulse.plans import forecast
-
     return forecast.train_and_save(spark, _readings(spark, tables_dir), tables_dir)[1]
 
 
 def train_gbt_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the deeper, faster-learning preset and report its training errors."""
-    from cragpulse.plans import forecast
-
     return forecast.train_and_save(spark, _readings(spark, tables_dir), tables_dir + "#deep",
                                    forecast.DEEP)[1]
 
 
 def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import forecast
 
     return forecast.save_load_check(spark, _readings(spark, tables_dir), tables_dir)
 
 
 def predict_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import forecast
 
     readings = _readings(spark, tables_dir)
     return forecast.predict_occupancy(forecast.load_or_train(spark, readings, tables_dir), readings)
 
 
 def forecast_next_slot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    from cragpulse.plans import forecast
 
     readings = _readings(spark, tables_dir)
     model = forecast.load_or_train(spark, readings, tables_dir)
@@ -451,26 +420,22 @@ def forecast_next_slot(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 
 def scoring_features(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    from cragpulse.plans import forecast
 
     return forecast.scoring_features(_readings(spark, tables_dir), as_of)
 
 
 def vocabulary_scoring_vector(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    from cragpulse.plans import forecast
 
     scoring = forecast.scoring_features(_readings(spark, tables_dir), as_of)
     return forecast.vocabulary_scoring_vector(scoring, _tables(spark, tables_dir).feature_names())
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import forecast
 
     return forecast.one_hot_encode(_tables(spark, tables_dir).occupancy_log(), "weather_status")
 
 
 def repeated_kfold_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cragpulse.plans import forecast
 
     return forecast.repeated_kfold_mae(spark, _readings(spark, tables_dir))
 
@@ -479,25 +444,16 @@ def repeated_kfold_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous ingest over everything landed, then read its readings."""
-    from cragpulse.session import scratch_path
-    from cragpulse.streaming.ingest import run_ingest_stream
-
     return run_ingest_stream(spark, tables_dir, scratch_path(spark, "ingest_stream")).readings_view()
 
 
 def stream_latest_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous ingest and return its live board."""
-    from cragpulse.session import scratch_path
-    from cragpulse.streaming.ingest import run_ingest_stream
-
     return run_ingest_stream(spark, tables_dir, scratch_path(spark, "live_board")).live_board()
 
 
 def stream_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the history log as a stream into the weekday profile."""
-    from cragpulse.session import scratch_path
-    from cragpulse.streaming.profiles import run_profile_stream
-
     return run_profile_stream(spark, tables_dir, scratch_path(spark, "weekday_profile_stream")).profile()
 
 

@@ -28,7 +28,6 @@ from cragpulse.operators.partitioning import spread
 CROWD_SUFFIX = "/crowd-indicator"
 ROUTED_SCRAPERS = ("pointer", "zone_bars", "hall_board", "headcount")
 KNOWN_SCRAPERS = ("crowd_json", "pointer", "zone_bars", "hall_board", "headcount", "framed")
-EXTRACT_COLUMNS = ["site", "run_id", "zones", "parse_ok"]
 
 
 def _zero() -> Column:

@@ -7,10 +7,11 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cragpulse.functions import timeslots as ts_fn
+from cragpulse.operators.positions import number_in_order
 
 # Occupancy is summed as an exact decimal so that the mean, and therefore its
 # half-even rounding, does not depend on the order rows are added in.
@@ -91,8 +92,6 @@ def weekday_profile_quantiles(readings: DataFrame, accuracy: int = 10_000) -> Da
 
 def list_sites(log: DataFrame, gyms: DataFrame) -> DataFrame:
     """Distinct gyms with history, numbered in binary order, and catalogue membership."""
-    from cragpulse.operators.positions import number_in_order
-
     names = log.select(F.col("gym_name").alias("site")).filter(F.col("site").isNotNull()).distinct()
     catalog = gyms.select(F.col("gym_name").alias("site"), F.lit(True).alias("in_catalog"))
     n_catalog = gyms.select(F.count(F.lit(1))).scalar()
@@ -127,8 +126,6 @@ def busiest_slots(profile: DataFrame, k: int = 3) -> DataFrame:
     Ranked within each (site, zone) series, whose profile holds at most one
     row per weekday and time of day; ties go to the earlier weekday and time.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("site", "zone").orderBy(F.col("mean_occupancy").desc(), "weekday", "hhmm")
     ranked = profile.filter(F.col("mean_occupancy").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select(

@@ -37,11 +37,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for one job's output."""
     return os.path.join(checkpoint_root(spark), "cragpulse", name, uuid.uuid4().hex)
 
-
-def stable_path(spark: SparkSession, name: str, key: str) -> str:
-    """A path below the checkpoint root that is the same for the same key.
-
-    Used for artefacts that a later job must find again, such as a saved model.
-    """
-    safe = uuid.uuid5(uuid.NAMESPACE_URL, key).hex
-    return os.path.join(checkpoint_root(spark), "cragpulse", name, safe)

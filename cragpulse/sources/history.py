@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators.layouts import attach_layout, split_packed
 
-READING_COLUMNS = [
-    "site", "zone", "ts", "occupancy", "waiting", "weather_temp", "weather_status", "ingest_seq",
-]
-
-
 def split_zones(log: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each history row with its layout's zone names and the parsed zone values."""
     with_layout = attach_layout(log, layouts, "gym_name")
