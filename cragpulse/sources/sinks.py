@@ -43,6 +43,16 @@ def batch_exists(spark: SparkSession, table_path: str, batch_id: str | None = No
     return any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(root))
 
 
+def latest_batch_path(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the newest committed batch (batch ids sort by age), or None."""
+    fs, root = _fs(spark, table_path)
+    if not fs.exists(root):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root)
+                   if s.isDirectory() and s.getPath().getName().startswith("batch="))
+    return f"{table_path.rstrip('/')}/{names[-1]}" if names else None
+
+
 def append_partitioned(spark: SparkSession, rows: DataFrame, table_path: str,
                        batch_id: str | None = None, ts_col: str | None = "ts",
                        day_col: str | None = None) -> bool:

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from cragpulse.operators.series import latest_reading
 from cragpulse.plans.ingest import READING_COLUMNS, IngestInputs, ingest_batch
-from cragpulse.sources.sinks import append_partitioned, batch_exists, read_partitioned
+from cragpulse.sources.sinks import append_partitioned, batch_exists, latest_batch_path, read_partitioned
 from cragpulse.sources.tables import PAYLOADS_SCHEMA, WEATHER_OBS_SCHEMA, TableSet
 
 READINGS_SCHEMA = T.StructType([
@@ -142,11 +142,16 @@ class StreamingIngest:
         # back to the best remaining reading of its (site, zone).
         lost = previous.join(run_ids, "ingest_seq", "left_semi").join(
             fresh.select("site", "zone", "ingest_seq"), ["site", "zone", "ingest_seq"], "left_anti"
-        ).select("site", "zone")
-        fallback = self.readings_view().join(run_ids, "ingest_seq", "left_anti").join(
-            lost, ["site", "zone"], "left_semi")
-        board = latest_reading(kept.unionByName(fresh).unionByName(fallback.select(*READING_COLUMNS)))
-        append_partitioned(self.spark, board, self.board, bid)
+        ).select("site", "zone").persist()
+        candidates = kept.unionByName(fresh)
+        if not lost.isEmpty():
+            fallback = self.readings_view().join(run_ids, "ingest_seq", "left_anti").join(
+                lost, ["site", "zone"], "left_semi")
+            candidates = candidates.unionByName(fallback.select(*READING_COLUMNS))
+        try:
+            append_partitioned(self.spark, latest_reading(candidates), self.board, bid)
+        finally:
+            lost.unpersist()
 
     # -- views ---------------------------------------------------------------------
 
@@ -161,10 +166,11 @@ class StreamingIngest:
         return rows.join(current, ["ingest_seq", "batch"], "left_semi").select(*READING_COLUMNS)
 
     def live_board(self) -> DataFrame:
-        """The newest committed live board."""
-        boards = read_partitioned(self.spark, self.board)
-        newest = boards.agg(F.max("batch").alias("batch"))
-        return boards.join(newest, "batch", "left_semi").select(*READING_COLUMNS)
+        """The newest committed live board (only that version's files are read)."""
+        path = latest_batch_path(self.spark, self.board)
+        if path is None:
+            return self.spark.createDataFrame([], READINGS_SCHEMA)
+        return self.spark.read.parquet(path).select(*READING_COLUMNS)
 
     # -- driver ----------------------------------------------------------------------
 

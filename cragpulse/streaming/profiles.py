@@ -12,11 +12,10 @@ their order, and a restart resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cragpulse.operators.profiles import exact_mean, profile_partials
 from cragpulse.sources.history import load_history
-from cragpulse.sources.sinks import append_partitioned, batch_exists, read_partitioned
+from cragpulse.sources.sinks import append_partitioned, latest_batch_path
 from cragpulse.sources.tables import OCCUPANCY_LOG_SCHEMA, TableSet
 from cragpulse.streaming.ingest import file_stream
 
@@ -46,12 +45,11 @@ class StreamingProfile:
 
     def profile(self) -> DataFrame:
         """The weekday profile from the newest snapshot."""
-        if not batch_exists(self.spark, self.snapshots):
+        path = latest_batch_path(self.spark, self.snapshots)
+        if path is None:
             return self.spark.createDataFrame(
                 [], "site string, zone string, weekday int, hhmm string, mean_occupancy double, n bigint")
-        snaps = read_partitioned(self.spark, self.snapshots)
-        newest = snaps.agg(F.max("batch").alias("batch"))
-        latest = snaps.join(newest, "batch", "left_semi")
+        latest = self.spark.read.parquet(path)
         return latest.select(
             "site", "zone", "weekday", "hhmm",
             exact_mean("occ_sum", "n").alias("mean_occupancy"), "n",
