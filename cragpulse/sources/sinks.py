@@ -4,7 +4,7 @@ A batch is first written below a hidden staging folder of the table (names
 starting with ``_`` are ignored by Spark's readers), then the folder is
 renamed into the table in one file-system operation, so readers see the whole
 batch or none of it. Batches are keyed by ``batch_id``, which keeps
-at-least-once drivers (streaming, retries) exact: because the rename is
+at-least-once callers (streaming, retries) exact: because the rename is
 atomic, an existing batch folder is always complete, and a replay of that
 batch (which recomputes the same rows) keeps it as its output.
 
