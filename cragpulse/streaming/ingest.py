@@ -172,7 +172,7 @@ class StreamingIngest:
             return self.spark.createDataFrame([], READINGS_SCHEMA)
         return self.spark.read.parquet(path).select(*READING_COLUMNS)
 
-    # -- driver ----------------------------------------------------------------------
+    # -- running the stream ------------------------------------------------------------
 
     def start(self, max_files_per_trigger: int | None = None, processing_time: str | None = None):
         payloads = file_stream(self.spark, self.payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
