@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragpulse.llm import exact_dedup, packing, token_counts
+from cragpulse.llm import exact_dedup, near_dedup, packing, pii, quality, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +27,42 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.group_copies(_table(spark, tables_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by five-word shingles at a similarity of 0.75 or more."""
+    return near_dedup.group_near_copies(_table(spark, tables_dir, "documents"))
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weight of every document and whether it is in the sample for training."""
+    labels = _table(spark, tables_dir, "labels")
+    return quality.resample(_table(spark, tables_dir, "documents").select("doc_id", "text"), labels).drop("text")
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans: str | Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers.
+
+    Counts and base_sha256 cover identifiers written plainly; spans and n_disguised add those in disguise.
+    """
+    found = _table(spark, tables_dir, "documents").select("doc_id", pii.pii_spans(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: s["plain"])
+    return found.select(
+        "doc_id",
+        *(_count(plain, kind) for kind in pii.KINDS),
+        F.sha2(_joined(plain), 256).alias("base_sha256"),
+        _joined(F.col("found")).alias("spans"),
+        (F.size("found") - F.size(plain)).cast("long").alias("n_disguised"),
+    )
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document, to plan batches and budgets."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
