@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragpulse.llm import exact_dedup, near_dedup, packing, pii, quality, token_counts
+from cragpulse.llm import (
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    token_counts,
+)
+from cragpulse.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,6 +74,36 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, with a check that they decode to its text."""
+    return sentence_pieces.encode(_table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in every document, scanned once per distinct content.
+
+    Counts and base_sha256 cover assignments, access keys and long hexadecimal strings; spans lists all findings.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    found = secret_scan.scan_files(docs, scratch_path(spark, "secret_ledger"), ["doc_id"])
+    kinds = ("assign", "access", "hex")
+    base = F.filter("findings", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(_count("findings", kind) for kind in kinds),
+        F.sha2(_joined(base), 256).alias("base_sha256"),
+        _joined(F.col("findings")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model that hasn't seen the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_on(docs.where(~language.held_out(F.col("doc_id"))))
+    found = language.predict(docs, model)
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document, to plan batches and budgets."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
