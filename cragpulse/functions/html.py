@@ -25,14 +25,11 @@ _STYLE_ATTR_RE = r"(?is)\sstyle\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
 _LEFT_PCT_RE = r"left: (\d+)%"
 _WIDTH_PCT_RE = r"width: (\d+(?:\.\d+)?)%"
 _MARGIN_RE = r"style=\"margin-left:(\d+(?:\.\d+)?)%\""
-_IFRAME_SRC_RE = r"(?is)<iframe\b[^>]*?\ssrc\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+_IFRAME_TAG_RE = r"(?is)<iframe\b(?:\"[^\"]*\"|'[^']*'|[^\"'>])*>"
+_SRC_ATTR_RE = r"(?is)\ssrc\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
 _COUNTER_RE = r"<span data-value=\"(\d*)\""
-# A hall on the shared board: its title, then the digits before the first '%'
-# after "Klettern:", then likewise after "Bouldern:", across line breaks.
-_HALL_RE = (
-    r"(?s)<div class=[\"']sys-hall-title[\"']>(.*?)</div>"
-    r".*?Klettern:[^%]*?(\d*)%.*?Bouldern:[^%]*?(\d*)%"
-)
+# What opens a hall's part of the shared board; it runs to the next hall.
+_HALL_START_RE = r"<div class=[\"']sys-hall-title[\"']>"
 
 
 def visible_markup(body: Column) -> Column:
@@ -58,16 +55,6 @@ def style_attribute(tag: Column) -> Column:
     )
 
 
-def pointer_left(body: Column) -> Column:
-    """N of the first ``left: N%`` in the style of the first pointer-image div.
-
-    For wide projections, compute the stages (``visible_markup``,
-    ``pointer_tag``, ``style_attribute``, ``first_left``) as separate
-    columns so each regex runs once per page.
-    """
-    return first_left(style_attribute(pointer_tag(visible_markup(body))))
-
-
 def first_left(body: Column) -> Column:
     """N of the first ``left: N%`` anywhere in the body."""
     return _first(body, _LEFT_PCT_RE).try_cast("double")
@@ -84,11 +71,10 @@ def margin_left(body: Column) -> Column:
 
 
 def iframe_src(visible: Column) -> Column:
-    """The src of the first iframe element of visible markup, or null when there is none."""
-    return F.when(
-        visible.rlike(_IFRAME_SRC_RE),
-        F.concat(*[F.regexp_extract(visible, _IFRAME_SRC_RE, g) for g in (1, 2, 3)]),
-    )
+    """The src of the first iframe element of visible markup; null when there is no iframe or it has none."""
+    tag = F.regexp_extract(visible, _IFRAME_TAG_RE, 0)
+    link = F.concat(*[F.regexp_extract(tag, _SRC_ATTR_RE, g) for g in (1, 2, 3)])
+    return F.when(tag.rlike(_SRC_ATTR_RE), F.replace(link, F.lit("&amp;"), F.lit("&")))
 
 
 def counter_values(body: Column) -> Column:
@@ -96,22 +82,31 @@ def counter_values(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(_COUNTER_RE), 1)
 
 
+def _labelled_percent(block: Column, label: str) -> Column:
+    """The digits that end right before the first '%' after a label, as a double."""
+    after = F.get(F.split(block, label, 2), 1)
+    return F.regexp_extract(F.substring_index(after, "%", 1), r"\d*$", 0).try_cast("double")
+
+
 def board_halls(body: Column) -> Column:
     """Array of (pos, title, klettern, bouldern) structs in page order.
 
-    Titles have every ``KB `` removed; percentages are doubles, null when
-    no digits precede the '%'.
+    The page is cut where halls begin and each part is read on its own. Titles
+    have every ``KB `` removed; a percentage without digits is null. A part
+    that lacks one of the labels is no hall.
     """
-    titles = F.regexp_extract_all(body, F.lit(_HALL_RE), 1)
-    klettern = F.regexp_extract_all(body, F.lit(_HALL_RE), 2)
-    bouldern = F.regexp_extract_all(body, F.lit(_HALL_RE), 3)
+    parts = F.split(body, _HALL_START_RE)
+    blocks = F.filter(
+        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1))),
+        lambda b: F.contains(b, F.lit("Klettern:")) & F.contains(b, F.lit("Bouldern:")),
+    )
     return F.transform(
-        F.arrays_zip(titles.alias("t"), klettern.alias("k"), bouldern.alias("b")),
-        lambda h, i: F.struct(
+        blocks,
+        lambda b, i: F.struct(
             i.alias("pos"),
-            F.replace(h["t"], F.lit("KB "), F.lit("")).alias("title"),
-            h["k"].try_cast("double").alias("klettern"),
-            h["b"].try_cast("double").alias("bouldern"),
+            F.replace(F.substring_index(b, "</div>", 1), F.lit("KB "), F.lit("")).alias("title"),
+            _labelled_percent(b, "Klettern:").alias("klettern"),
+            _labelled_percent(b, "Bouldern:").alias("bouldern"),
         ),
     )
 

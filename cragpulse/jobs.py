@@ -38,7 +38,10 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- history ----------------------------------------------------------------
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _readings(spark, tables_dir)
+    """Typed readings of the stored log; rows whose time does not parse are set aside in a table of their own."""
+    t = _tables(spark, tables_dir)
+    quarantine = scratch_path(spark, "history_quarantine")
+    return history.write_history_quarantine(spark, t.occupancy_log(), t.zone_layouts(), quarantine)
 
 
 def split_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +214,7 @@ def repair_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _readings(spark, tables_dir)
-    return repair_plan.repair_audit(readings, repair_plan.repair_series(readings))
+    return repair_plan.repair_audit(readings, repair_plan.repaired(readings))
 
 
 def export_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

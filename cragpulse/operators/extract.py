@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from cragpulse.functions import html
 from cragpulse.functions import numbers
-from cragpulse.operators.joins import broadcast_if_small, pair_runs_with_catalog
-from cragpulse.operators.partitioning import spread
+from cragpulse.operators.joins import pair_runs_with_catalog
 
 CROWD_SUFFIX = "/crowd-indicator"
 ROUTED_SCRAPERS = ("pointer", "zone_bars", "hall_board", "headcount")
@@ -43,7 +42,7 @@ def route_sites(gyms: DataFrame, routes: DataFrame) -> DataFrame:
     g = gyms.select(F.col("gym_name").alias("site"), F.col("scraper").alias("g_scraper"))
     r = routes.select("route_id", "scraper", "priority", "fragment", "zone_pos", "endpoint_url")
     cand = g.join(
-        broadcast_if_small(r),
+        r,
         (g["g_scraper"] == r["scraper"]) & F.contains(g["site"], r["fragment"]),
     )
     best = F.min("priority").over(Window.partitionBy("site"))
@@ -103,12 +102,12 @@ PARSED_FIELDS = ["crowd", "margin", "width", "halls", "counter", "frame_left", "
 def parse_payloads(payloads: DataFrame, roles: DataFrame) -> DataFrame:
     """Every landed response with the fields its URL's roles need; no body.
 
-    Runs map-side: the role table is a catalogue-sized dimension joined by
-    broadcast, and readers that build on each other run in successive
+    The role table is a small dimension that Spark broadcasts by its size, so
+    parsing runs map-side. Readers that build on each other run in successive
     projections, so an intermediate (the page without comments, a tag, a
     link) is computed once per response rather than once per use.
     """
-    tagged = spread(payloads).join(F.broadcast(roles), ["method", "url"], "left").withColumn(
+    tagged = payloads.join(roles, ["method", "url"], "left").withColumn(
         "roles", F.coalesce("roles", F.array().cast("array<string>"))
     )
 
@@ -217,7 +216,7 @@ def _routed(pairs: DataFrame, routes_of_gyms: DataFrame, scraper: str) -> DataFr
     ends = routes_of_gyms.filter(F.col("scraper") == scraper).select(
         F.col("site").alias("_site"), "zone_pos", "endpoint_url")
     mine = pairs.filter(F.col("scraper") == scraper)
-    return mine.join(broadcast_if_small(ends), mine["site"] == ends["_site"]).drop("_site")
+    return mine.join(ends, mine["site"] == ends["_site"]).drop("_site")
 
 
 def _join_endpoint(df: DataFrame, parsed: DataFrame, cols: list[str]) -> DataFrame:
@@ -289,7 +288,7 @@ def dispatch_extractors(pairs: DataFrame, parsed: DataFrame, routes_of_gyms: Dat
         extracted = extracted.unionByName(r)
     routed_sites = routes_of_gyms.select(F.col("site").alias("_routed")).distinct()
     base = pairs.select("site", "run_id", "scraper").join(
-        broadcast_if_small(routed_sites), F.col("site") == F.col("_routed"), "left")
+        routed_sites, F.col("site") == F.col("_routed"), "left")
     status = F.when(~F.col("scraper").isin(*KNOWN_SCRAPERS), "unknown_scraper").when(
         F.col("scraper").isin(*ROUTED_SCRAPERS) & F.col("_routed").isNull(), "no_route")
     skipped = base.filter(status.isNotNull()).select(

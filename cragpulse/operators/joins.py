@@ -1,38 +1,15 @@
-"""Join helpers with explicit size checks on the side that is broadcast."""
+"""The work list of an ingest: every collector run visits every catalogue gym."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Catalogue-sized dimensions (gyms, routes, endpoints) are broadcast below
-# this many rows; above it the join falls back to a shuffle.
-MAX_BROADCAST_ROWS = 200_000
-# When the catalogue is too large to broadcast, each run is replicated into
-# this many buckets and gyms are spread over them by id.
-PAIR_BUCKETS = 64
 
+def pair_runs_with_catalog(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every (run, gym) pair.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def pair_runs_with_catalog(runs: DataFrame, catalog: DataFrame,
-                           max_rows: int = MAX_BROADCAST_ROWS,
-                           buckets: int = PAIR_BUCKETS) -> DataFrame:
-    """Every (run, gym) pair: each collector run visits every catalogue gym.
-
-    The output is the work list of one ingest, so its size is runs x gyms by
-    definition. A catalogue of checked size is broadcast and each task pairs
-    its own runs locally. A larger catalogue is spread over ``buckets`` by
-    gym id while every run is replicated once per bucket, so the pairing
-    becomes an equi-join that shuffles evenly.
+    Runs are dealt out by id into a fixed number of partitions first, so the
+    pairs are made in many tasks however small the list of runs is.
     """
-    if catalog.limit(max_rows + 1).count() <= max_rows:
-        return runs.join(F.broadcast(catalog), how="cross")
-    keyed = catalog.withColumn("_bucket", F.pmod(F.xxhash64("gym_id"), F.lit(buckets)))
-    spread = runs.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return spread.join(keyed, "_bucket").drop("_bucket")
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(parts, "run_id").crossJoin(catalog)

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from cragpulse.functions import numbers
 
-# A layout table larger than this is not broadcast: gyms are matched once per
-# distinct name and joined back instead.
-MAX_BROADCAST_LAYOUTS = 10_000
-
-
 def _pattern_matches(name: Column, pattern: Column) -> Column:
     return pattern.isNull() | F.contains(name, pattern)
 
@@ -56,21 +51,14 @@ def _winning(name: Column, ranked: DataFrame) -> Column:
     )
 
 
-def attach_layout(df: DataFrame, layouts: DataFrame, name_col: str = "gym_name",
-                  check_size: bool = True) -> DataFrame:
+def attach_layout(df: DataFrame, layouts: DataFrame, name_col: str = "gym_name") -> DataFrame:
     """Add ``zones`` (array of zone names) from the winning layout of each row.
 
     Rows whose name matches no layout get null zones (inner join would drop
     them, so the join is a left outer join).
     """
     ranked = ranked_layouts(layouts)
-    if check_size and layouts.count() > MAX_BROADCAST_LAYOUTS:
-        names = df.select(name_col).distinct()
-        per_name = names.join(ranked, _winning(names[name_col], ranked), "left").select(
-            name_col, "zones"
-        )
-        return df.join(per_name, name_col, "left")
-    joined = df.join(F.broadcast(ranked), _winning(df[name_col], ranked), "left")
+    joined = df.join(ranked, _winning(df[name_col], ranked), "left")
     return joined.drop("priority", "layout_pattern", "above_patterns", "above_has_catch_all")
 
 

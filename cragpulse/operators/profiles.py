@@ -7,23 +7,40 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators.positions import number_in_order
 
-# Occupancy is summed as an exact decimal so that the mean, and therefore its
-# half-even rounding, does not depend on the order rows are added in.
-_EXACT = "decimal(20,6)"
+# Sums are exact decimals, so that a mean, and its half-even rounding, does not
+# depend on the order in which rows are added.
+_EXACT = "decimal(38,16)"
 
 
-def exact_mean(sum_col: str, n_col: str):
-    """Half-even rounded mean from an exact sum and a count; null when n is 0."""
-    return F.when(
-        F.col(n_col) > 0,
-        F.bround(F.col(sum_col) / F.col(n_col), 0).cast("double"),
-    )
+def mean_parts(value: Column) -> list[Column]:
+    """Aggregates from which ``exact_mean`` gives the rounded mean, and ``n``, the non-null values."""
+    exact = value.try_cast(_EXACT)
+    return [
+        F.try_sum(exact).alias("exact_sum"),
+        F.count(exact).alias("n_exact"),
+        F.avg(value).alias("plain_mean"),
+        F.count(value).alias("n"),
+    ]
+
+
+def exact_mean() -> Column:
+    """Mean rounded half to even, from ``mean_parts``; null when there is no value.
+
+    Groups with a value or sum too large for an exact decimal use the mean of doubles.
+    """
+    n = F.col("n").cast("decimal(20,0)")
+    rest = F.pmod("exact_sum", n)
+    whole = F.round(F.try_divide(F.col("exact_sum") - rest, n), 0).cast("decimal(23,0)")
+    up = (rest + rest > n) | ((rest + rest == n) & (F.pmod(whole, F.lit(2)) == 1))
+    exact = (whole + up.cast("int")).cast("double")
+    fits = (F.col("n_exact") == F.col("n")) & F.col("exact_sum").isNotNull()
+    return F.when(F.col("n") > 0, F.when(fits, exact).otherwise(F.bround("plain_mean", 0)))
 
 
 def with_profile_keys(readings: DataFrame) -> DataFrame:
@@ -35,10 +52,7 @@ def with_profile_keys(readings: DataFrame) -> DataFrame:
 def profile_partials(readings: DataFrame) -> DataFrame:
     """Exact occupancy sums and counts per (site, zone, weekday, hhmm)."""
     keyed = with_profile_keys(readings)
-    return keyed.groupBy("site", "zone", "weekday", "hhmm").agg(
-        F.sum(F.col("occupancy").cast(_EXACT)).alias("occ_sum"),
-        F.count("occupancy").alias("n"),
-    )
+    return keyed.groupBy("site", "zone", "weekday", "hhmm").agg(*mean_parts(F.col("occupancy")))
 
 
 def weekday_profile(readings: DataFrame) -> DataFrame:
@@ -46,7 +60,7 @@ def weekday_profile(readings: DataFrame) -> DataFrame:
     parts = profile_partials(readings)
     return parts.select(
         "site", "zone", "weekday", "hhmm",
-        exact_mean("occ_sum", "n").alias("mean_occupancy"), "n",
+        exact_mean().alias("mean_occupancy"), "n",
     )
 
 
@@ -60,10 +74,8 @@ def weekday_zone_profile(zoned: DataFrame) -> DataFrame:
         F.col("gym_name").alias("site"), "weekday", "hhmm", "zone_names",
         F.posexplode("zone_values").alias("i", "v"),
     )
-    sums = per_zone.groupBy("site", "weekday", "hhmm", "zone_names", "i").agg(
-        F.sum(F.col("v").cast(_EXACT)).alias("s"), F.count("v").alias("n"),
-    )
-    means = sums.withColumn("m", exact_mean("s", "n"))
+    sums = per_zone.groupBy("site", "weekday", "hhmm", "zone_names", "i").agg(*mean_parts(F.col("v")))
+    means = sums.withColumn("m", exact_mean())
     return means.groupBy("site", "weekday", "hhmm").agg(
         F.first("zone_names").alias("zones"),
         F.array_sort(F.collect_list(F.struct("i", "m"))).alias("_ms"),
@@ -114,10 +126,8 @@ def recent_site_days(recent: DataFrame) -> DataFrame:
 def occupancy_by_weather(readings: DataFrame) -> DataFrame:
     """Rounded mean occupancy per gym, zone and weather state, with the reading count."""
     known = readings.filter(F.col("weather_status").isNotNull())
-    agg = known.groupBy("site", "zone", "weather_status").agg(
-        F.sum(F.col("occupancy").cast(_EXACT)).alias("occ_sum"), F.count("occupancy").alias("n"),
-    )
-    return agg.select("site", "zone", "weather_status", exact_mean("occ_sum", "n").alias("mean_occupancy"), "n")
+    agg = known.groupBy("site", "zone", "weather_status").agg(*mean_parts(F.col("occupancy")))
+    return agg.select("site", "zone", "weather_status", exact_mean().alias("mean_occupancy"), "n")
 
 
 def busiest_slots(profile: DataFrame, k: int = 3) -> DataFrame:

@@ -60,6 +60,9 @@ def build_slot_grid(readings: DataFrame, grid: Grid | None = None) -> DataFrame:
         F.min(F.to_date("ts")).alias("d0"), F.max(F.to_date("ts")).alias("d1")
     )
     days = bounds.select("site", "zone", F.explode(F.sequence("d0", "d1")).alias("day"))
+    # A fixed number of partitions: adaptive execution would merge the few days into one task.
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = days.repartition(parts, "site", "zone", "day")
     minutes = F.sequence(F.lit(grid.first), F.lit(grid.end), F.lit(grid.step))
     slots = days.select("site", "zone", "day", F.explode(minutes).alias("m"))
     return slots.select(
@@ -247,17 +250,17 @@ def fill_gaps(slotted: DataFrame) -> DataFrame:
 
 
 def gap_report(readings: DataFrame, grid: Grid | None = None) -> DataFrame:
-    """Per (site, zone): missing grid slots and distinct off-grid reading times."""
-    series_keys = readings.select("site", "zone").distinct()
-    missing = find_missing_slots(readings, grid).groupBy("site", "zone").agg(
-        F.count(F.lit(1)).alias("missing_slots")
-    )
-    off = find_off_grid(readings, grid).groupBy("site", "zone").agg(
-        F.count(F.lit(1)).alias("off_grid")
-    )
-    out = series_keys.join(missing, ["site", "zone"], "left").join(off, ["site", "zone"], "left")
-    return out.select(
-        "site", "zone",
-        F.coalesce("missing_slots", F.lit(0)).cast("long").alias("missing_slots"),
-        F.coalesce("off_grid", F.lit(0)).cast("long").alias("off_grid"),
+    """Per (site, zone): missing grid slots and distinct off-grid reading times.
+
+    Missing slots are those of all dates between a series' first and last
+    reading, less its distinct times on the grid, so no grid is built.
+    """
+    grid = grid or Grid()
+    times = readings.select("site", "zone", "ts").distinct()
+    per_day = (grid.end - grid.first) // grid.step + 1
+    span = F.date_diff(F.max(F.to_date("ts")), F.min(F.to_date("ts"))) + 1
+    on_grid = F.count_if(grid.on_grid(F.col("ts")))
+    return times.groupBy("site", "zone").agg(
+        F.coalesce(span * per_day - on_grid, F.lit(0)).cast("long").alias("missing_slots"),
+        F.count_if(~grid.on_grid(F.col("ts"))).alias("off_grid"),
     )

@@ -20,7 +20,8 @@ from cragpulse.operators.series import drop_incomplete_rows
 CSV_HEADER = ["current_time", "gym_name", "zone", "occupancy", "weather_temp", "weather_status"]
 AUDIT_COLUMNS = ["site", "zone", "ts", "occupancy", "weather_temp", "weather_status"]
 # Options for a CSV that standard readers parse back: RFC-style doubled quotes.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def repaired(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame:

@@ -27,7 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError(
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
-        root = tempfile.mkdtemp(prefix="cragpulse-checkpoint-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cragpulse-checkpoint-"))
+        root = sc.getCheckpointDir()  # Spark adds a folder of its own; later calls find the same one
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

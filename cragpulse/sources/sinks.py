@@ -55,19 +55,18 @@ def latest_batch_path(spark: SparkSession, table_path: str) -> str | None:
 
 def append_partitioned(spark: SparkSession, rows: DataFrame, table_path: str,
                        batch_id: str | None = None, ts_col: str | None = "ts",
-                       day_col: str | None = None) -> bool:
+                       day_col: str | None = None, allow_empty: bool = False) -> bool:
     """Append ``rows`` as one batch, partitioned by ``day``.
 
     ``day`` is ``day_col`` when given, else the date of ``ts_col``; with
-    neither, the batch is not partitioned by day. Returns False, writing
-    nothing, when the batch is empty.
+    neither, the batch is not partitioned by day. An empty batch is committed
+    only with ``allow_empty``, for tables whose newest version counts; else
+    nothing stays of it and the result is False. The rows are computed once.
     """
     batch_id = batch_id or uuid.uuid4().hex
     fs, final_path = _fs(spark, batch_folder(table_path, batch_id))
     if fs.exists(final_path):
         return True
-    if rows.isEmpty():
-        return False
     staging = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     out = rows
     partition = []
@@ -81,6 +80,9 @@ def append_partitioned(spark: SparkSession, rows: DataFrame, table_path: str,
     if partition:
         writer = writer.partitionBy(*partition)
     writer.parquet(staging)
+    if not allow_empty and spark.read.schema(out.schema).parquet(staging).isEmpty():
+        fs.delete(_hpath(spark, staging), True)
+        return False
     fs.mkdirs(final_path.getParent())
     if not fs.rename(_hpath(spark, staging), final_path):
         raise IOError(f"could not commit batch folder {final_path}")

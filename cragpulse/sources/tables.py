@@ -133,8 +133,3 @@ class TableSet:
 def read_landed_payloads(payloads: DataFrame) -> DataFrame:
     """One row per delivery key: re-delivered copies are identical, keep one."""
     return payloads.dropDuplicates(["payload_id"])
-
-
-def read_weather_attempts(weather_obs: DataFrame) -> DataFrame:
-    """One row per weather attempt key, dropping re-delivered copies."""
-    return weather_obs.dropDuplicates(["obs_id"])

@@ -149,7 +149,7 @@ class StreamingIngest:
                 lost, ["site", "zone"], "left_semi")
             candidates = candidates.unionByName(fallback.select(*READING_COLUMNS))
         try:
-            append_partitioned(self.spark, latest_reading(candidates), self.board, bid)
+            append_partitioned(self.spark, latest_reading(candidates), self.board, bid, allow_empty=True)
         finally:
             lost.unpersist()
 
@@ -170,7 +170,7 @@ class StreamingIngest:
         path = latest_batch_path(self.spark, self.board)
         if path is None:
             return self.spark.createDataFrame([], READINGS_SCHEMA)
-        return self.spark.read.parquet(path).select(*READING_COLUMNS)
+        return self.spark.read.schema(READINGS_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
     # -- running the stream ------------------------------------------------------------
 

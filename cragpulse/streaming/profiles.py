@@ -52,7 +52,7 @@ class StreamingProfile:
         latest = self.spark.read.parquet(path)
         return latest.select(
             "site", "zone", "weekday", "hhmm",
-            exact_mean("occ_sum", "n").alias("mean_occupancy"), "n",
+            exact_mean().alias("mean_occupancy"), "n",
         )
 
 

@@ -186,3 +186,13 @@ def test_ingest_names_zones_and_attaches_weather(spark):
     assert got == [("außen", 7.5, datetime(2024, 4, 2, 12, 0), 12.0, "Rain"),
                    ("innen", 40.0, datetime(2024, 4, 2, 12, 0), 12.0, "Rain")]
 
+
+
+def test_first_iframe_counts_even_without_source(spark):
+    from pyspark.sql import functions as F
+
+    from cragpulse.functions import html
+
+    pages = [("<iframe class='x'></iframe><iframe src='/b'></iframe>", None), ("<iframe src='/a?x=1&amp;y=2'></iframe>", "/a?x=1&y=2")]
+    df = spark.createDataFrame(pages, "page string, src string").select(html.iframe_src(F.col("page")), "src")
+    assert all(found == wanted for found, wanted in df.collect())

@@ -84,20 +84,20 @@ def test_days_without_donors_vanish(spark):
     assert max(out, key=lambda r: r["ts"])["rn"] == 1
 
 
-# --- the classic damaged-curve scenarios, seeded ------------------------------
+# --- damaged curves ------------------------------------------------------------
 
-SITES = ("muenchen-ost", "frankfurt")
-STATES = ("Clouds", "Rain", "Drizzle", "Clear", "Thunderstorm", "Mist")
+SITES = ("Felsenkeller", "Kletterwerk")
+STATES = ("Snow", "Clear", "Mist", "Clouds", "Haze", "Rain")
 
 
 def _curves():
-    """Two sites x three days x 50 slots of a smooth daily curve, scaled to percent."""
+    """Two sites x three days x 50 slots of a rise to an early-evening peak and back, in percent."""
     rows, seq = [], 0
     for s_i, site in enumerate(SITES):
         for d in range(3):
-            day = datetime(2018, 1, 1) + timedelta(days=d)
+            day = datetime(2024, 5, 6) + timedelta(days=d)
             for i in range(50):
-                g = math.exp(-0.5 * ((i - 25) / 10) ** 2)
+                g = 0.5 - 0.5 * math.cos(2 * math.pi * i / 49)
                 ts = day + timedelta(minutes=440 + 20 * i)
                 rows.append((site, "occupancy", ts, float(round(100 * g)), None, float(round(100 * g - 50)),
                              STATES[(s_i * 3 + d) % len(STATES)], seq))
@@ -106,7 +106,7 @@ def _curves():
 
 
 def test_gap_counts_first_last_middle(spark):
-    rows = [r for r in _curves() if r[0] == "frankfurt" and r[2].day == 1]
+    rows = [r for r in _curves() if r[0] == "Kletterwerk" and r[2].day == 6]
     for dropped, expected in (([0], 1), ([0, 49], 2), ([0, 49, 25], 3)):
         kept = [r for i, r in enumerate(rows) if i not in dropped]
         readings = _readings(spark, kept)
@@ -145,8 +145,8 @@ def test_shifted_rows_are_removed_not_moved(spark):
 
 
 def test_isolated_gap_among_clouds_gets_clouds(spark):
-    rows = [(s, z, t, o, w, te, "Rain", q) for s, z, t, o, w, te, _, q in _curves() if s == "frankfurt"]
-    day = [r for r in rows if r[2].day == 2]
+    rows = [(s, z, t, o, w, te, "Rain", q) for s, z, t, o, w, te, _, q in _curves() if s == "Kletterwerk"]
+    day = [r for r in rows if r[2].day == 7]
     day[10] = day[10][:6] + ("Clouds",) + day[10][7:]
     day[11] = day[11][:6] + ("Clouds",) + day[11][7:]
     day[12] = day[12][:6] + ("Clouds",) + day[12][7:]
