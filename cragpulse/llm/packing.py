@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cragpulse.llm.text_bytes import byte_groups, texts_of
+from cragpulse.llm.text_bytes import TOKEN_GROUP_BYTES, byte_groups, texts_of
 from cragpulse.llm.tokenizing import token_ids
 from cragpulse.session import scratch_path
 
@@ -137,7 +137,7 @@ def pack(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, ranks = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
-            for first, texts in byte_groups(texts_of(batch.column(1))):
+            for first, texts in byte_groups(texts_of(batch.column(1)), TOKEN_GROUP_BYTES):
                 ids, bounds = token_ids(texts, tokenizer_file)
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cragpulse.llm.text_bytes import byte_groups, texts_of
+from cragpulse.llm.text_bytes import TOKEN_GROUP_BYTES, byte_groups, texts_of
 from cragpulse.llm.tokenizing import PieceMemo, distinct_pieces
 
 #: How the model writes a space.
@@ -153,7 +153,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in byte_groups(texts_of(batch.column(1))):
+            for first, texts in byte_groups(texts_of(batch.column(1)), TOKEN_GROUP_BYTES):
                 model, _ = load_pieces(model_file)
                 ids = encode_texts(texts, model_file)
                 restored = [model.decode(i.tolist()) == t.as_py() for i, t in zip(ids, texts, strict=True)]

@@ -12,8 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are handled in groups of about so many bytes, which bounds a task's memory.
-GROUP_BYTES = 4 << 20
+#: Texts are handled in groups of about so many bytes, which bounds a task's memory:
+#: hashing takes some fifty bytes for each byte of a group.
+GROUP_BYTES = 1 << 20
+
+#: Tokenizers take less, and gain from repeats within a group.
+TOKEN_GROUP_BYTES = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True

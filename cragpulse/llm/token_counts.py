@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cragpulse.llm.text_bytes import byte_groups, raw_bytes, texts_of
+from cragpulse.llm.text_bytes import TOKEN_GROUP_BYTES, byte_groups, raw_bytes, texts_of
 from cragpulse.llm.tokenizing import token_lengths
 
 
@@ -29,7 +29,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in byte_groups(texts_of(batch.column(1))):
+            for first, texts in byte_groups(texts_of(batch.column(1)), TOKEN_GROUP_BYTES):
                 tokens = token_lengths(texts, tokenizer_file)
                 yield pa.RecordBatch.from_arrays(
                     [
