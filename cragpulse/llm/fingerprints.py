@@ -64,7 +64,12 @@ class PrefixHashes:
         return found
 
     def span(self, start: int, end: int) -> int:
-        return int(self.spans(np.array([start]), np.array([end]))[0])
+        """Hash of one span."""
+        found = 0
+        for powers, prefix in zip(_POWERS, self._prefixes, strict=True):
+            prime, back = int(powers.prime), int(powers.tables[1][start])
+            found = found << 31 | (int(prefix[end]) - int(prefix[start])) * back % prime
+        return found
 
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many characters agree from the two places on."""
