@@ -112,9 +112,11 @@ def resample(
 
     ``labels`` names good documents: id column and quality, 1 for good. The k
     rows with the largest draws are selected; k is the number of rows that it
-    takes to include ``keep_share`` of the target sample, so a table with more
-    good text gives a larger sample. The sample has at most ``TARGET_ROWS``
-    rows, taken by hash of the id; the raw model counts every document.
+    takes to include ``keep_share`` of good documents, so a table with more
+    good text gives a larger sample. Up to ``TARGET_ROWS`` good documents are
+    taken by hash of the id: half make the target model, and k is judged on
+    the other half, which the model hasn't seen. The raw model counts every
+    document.
 
     Null and empty texts have no n-gram and weigh like average text (0).
     Without any good document every row is selected with weight 0. Repeated
@@ -123,14 +125,14 @@ def resample(
     good = labels.where("quality = 1").select(id_col).where(F.col(id_col).isNotNull()).distinct()
     target = good.orderBy(F.xxhash64(id_col), id_col).limit(TARGET_ROWS)
     ids = [row[0] for row in target.collect()]
-    target = docs.sparkSession.createDataFrame([(i,) for i in ids], good.schema)
-    model = ImportanceModel.fit(docs, target, id_col, text_col)
+    fitted, judged = (docs.sparkSession.createDataFrame([(i,) for i in part], good.schema) for part in (ids[::2], ids[1::2] or ids))
+    model = ImportanceModel.fit(docs, fitted, id_col, text_col)
 
     def weighed(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("log_weight", model.log_weight(F.col(text_col)))
         return rows.withColumn("draw", F.col("log_weight") + _draws(F.col(id_col)))
 
-    known = weighed(docs.select(id_col, text_col).join(F.broadcast(target), id_col)).select("draw").collect()
+    known = weighed(docs.select(id_col, text_col).join(F.broadcast(judged), id_col)).select("draw").collect()
     least = float(np.quantile([row[0] for row in known], 1 - keep_share)) if known else float("-inf")
     return weighed(docs).withColumn("selected", F.col("draw") >= least)
 
