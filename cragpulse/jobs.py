@@ -134,7 +134,6 @@ def next_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     t = _tables(spark, tables_dir)
     zoned = history.split_zones(t.occupancy_log(), t.zone_layouts()).withColumn(
         "ts", parse_log_time(F.col("time")))
@@ -232,83 +231,66 @@ def _ingest(spark: SparkSession, tables_dir: str):
 
 
 def read_site_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return catalog.read_site_catalog(_tables(spark, tables_dir).gyms())
 
 
 def site_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return catalog.site_locations(_tables(spark, tables_dir).gyms())
 
 
 def read_feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return catalog.read_feature_vocabulary(_tables(spark, tables_dir).feature_names())
 
 
 def attach_site_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return catalog.attach_site_metadata(_readings(spark, tables_dir), _tables(spark, tables_dir).gyms())
 
 
 def catalog_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     t = _tables(spark, tables_dir)
     return catalog.catalog_issues(t.gyms(), t.routes(), t.weather_obs())
 
 
 def unmatched_board_halls(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     t = _tables(spark, tables_dir)
     return catalog.unmatched_board_halls(t.payloads(), t.gyms(), t.routes())
 
 
 def read_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return landed(_tables(spark, tables_dir).payloads())
 
 
 def route_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     t = _tables(spark, tables_dir)
     return extract.route_sites(t.gyms(), t.routes())
 
 
-def _extractor(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-
-    i = _ingest(spark, tables_dir)
-    fn = getattr(extract, name)
-    if name in ("extract_crowd_json", "extract_margin_percent", "extract_framed_percent"):
-        return fn(i.pairs(), i.parsed())
-    return fn(i.pairs(), i.parsed(), i.routes_of_gyms())
-
-
 def extract_crowd_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_crowd_json")
+    return extract.extract_crowd_json(_ingest(spark, tables_dir).read_gyms())
 
 
 def extract_margin_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_margin_percent")
+    return extract.extract_margin_percent(_ingest(spark, tables_dir).read_gyms())
 
 
 def extract_pointer_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_pointer_percent")
+    return extract.extract_pointer_percent(_ingest(spark, tables_dir).read_gyms())
 
 
 def extract_zone_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_zone_bars")
+    return extract.extract_zone_bars(_ingest(spark, tables_dir).read_gyms())
 
 
 def extract_hall_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_hall_board")
+    return extract.extract_hall_board(_ingest(spark, tables_dir).read_gyms())
 
 
 def extract_headcount_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_headcount_ratio")
+    return extract.extract_headcount_ratio(_ingest(spark, tables_dir).read_gyms())
 
 
 def extract_framed_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _extractor(spark, tables_dir, "extract_framed_percent")
+    return extract.extract_framed_percent(_ingest(spark, tables_dir).read_gyms())
 
 
 def dispatch_extractors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +298,6 @@ def dispatch_extractors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_empty_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return extract.drop_empty_readings(_ingest(spark, tables_dir).dispatched())
 
 
@@ -325,13 +306,12 @@ def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     i = _ingest(spark, tables_dir)
-    return weather.attach_weather(i.pairs(), i.weather())
+    runs = i.payloads.select("run_id").distinct()
+    return weather.attach_weather(extract.gym_runs(runs, i.gyms.select("gym_name", "location")), i.weather())
 
 
 def weather_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return weather.weather_failures(_tables(spark, tables_dir).weather_obs())
 
 
@@ -349,12 +329,10 @@ def run_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return ingest.ingest_batch(_ingest(spark, tables_dir))
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return ingest.ingest_run_summary(_ingest(spark, tables_dir))
 
 
@@ -368,7 +346,6 @@ def extraction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return ingest.merge_history(_tables(spark, tables_dir).occupancy_log(),
                                 ingest.as_history_rows(_ingest(spark, tables_dir)))
 
@@ -389,7 +366,6 @@ def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- forecast --------------------------------------------------------------------
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return forecast.training_features(_readings(spark, tables_dir)).select(*forecast.FEATURE_COLUMNS)
 
 
@@ -405,41 +381,34 @@ def train_gbt_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return forecast.save_load_check(spark, _readings(spark, tables_dir), tables_dir)
 
 
 def predict_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     readings = _readings(spark, tables_dir)
     return forecast.predict_occupancy(forecast.load_or_train(spark, readings, tables_dir), readings)
 
 
 def forecast_next_slot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-
     readings = _readings(spark, tables_dir)
     model = forecast.load_or_train(spark, readings, tables_dir)
     return forecast.forecast_next_slot(model, readings, as_of)
 
 
 def scoring_features(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-
     return forecast.scoring_features(_readings(spark, tables_dir), as_of)
 
 
 def vocabulary_scoring_vector(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-
     scoring = forecast.scoring_features(_readings(spark, tables_dir), as_of)
     return forecast.vocabulary_scoring_vector(scoring, _tables(spark, tables_dir).feature_names())
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return forecast.one_hot_encode(_tables(spark, tables_dir).occupancy_log(), "weather_status")
 
 
 def repeated_kfold_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
-
     return forecast.repeated_kfold_mae(spark, _readings(spark, tables_dir))
 
 

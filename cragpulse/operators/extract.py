@@ -2,35 +2,62 @@
 
 The plan reads every landed response once:
 
-1. ``parse_payloads`` tags each response with the roles its URL plays (a
-   small dimension built from the catalogue, joined by broadcast) and runs
-   only the readers those roles need, right after the scan. Bodies are
-   dropped there and never shuffled.
+1. ``endpoints`` lists every URL that a catalogue gym reads, with the gyms
+   that read it. It is a catalogue-sized table joined to the responses right
+   where they are scanned, so each body is parsed by the readers its URL needs
+   and dropped there; bodies are never shuffled.
 2. ``parsed_responses`` keeps, per run, method and URL, the parsed fields of
    the fetch with the latest ``fetched_at`` (ties: larger ``payload_id``);
-   re-delivered copies are identical, so they collapse in the same
-   aggregation.
-3. Each extractor joins its gyms' (gym, run) work list to the parsed
-   responses on (run, URL) and turns the parsed fields into ``zones`` and
-   ``parse_ok``. Failures give ``zones = [0]`` and ``parse_ok = false``.
+   re-delivered copies are identical, so they collapse in the same aggregation.
+3. ``gym_values`` hands each response to the gyms that read it and gathers the
+   values of each gym and run in one aggregation, whatever the extractor.
+4. ``read_gyms`` matches them with the work list of every gym and run.
+   Failures give ``zones = [0]`` and ``parse_ok = false``.
+
+Further extractors are passed in as ``AddedExtractor`` and run like the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cragpulse.functions import html
 from cragpulse.functions import numbers
-from cragpulse.operators.joins import pair_runs_with_catalog
 
 CROWD_SUFFIX = "/crowd-indicator"
 ROUTED_SCRAPERS = ("pointer", "zone_bars", "hall_board", "headcount")
 KNOWN_SCRAPERS = ("crowd_json", "pointer", "zone_bars", "hall_board", "headcount", "framed")
 
 
-def _zero() -> Column:
-    return F.array(F.lit(0.0))
+@dataclass(frozen=True)
+class AddedExtractor:
+    """An extractor for gyms whose catalogue row names it in ``scraper``.
+
+    ``read`` turns a response body into an array of zone values, null when the
+    body can't be read. The response is that of ``method`` for the gym's home
+    page followed by ``path``, or, when ``routed``, those of the endpoints of
+    the gym's route, whose values are joined in zone order.
+    """
+
+    name: str
+    read: Callable[[Column], Column]
+    method: str = "GET"
+    path: str = ""
+    routed: bool = False
+
+    def __post_init__(self):
+        if self.name in KNOWN_SCRAPERS:
+            raise ValueError(f"extractor {self.name!r} exists already")
+
+
+def _check_names(added: Sequence[AddedExtractor]) -> None:
+    names = [a.name for a in added]
+    if len(set(names)) < len(names):
+        raise ValueError(f"extractor names must differ, got {names}")
 
 
 def route_sites(gyms: DataFrame, routes: DataFrame) -> DataFrame:
@@ -51,27 +78,39 @@ def route_sites(gyms: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def endpoint_roles(gyms: DataFrame, routes: DataFrame) -> DataFrame:
-    """(method, url, roles) for every URL a catalogue gym reads directly."""
-    crowd = gyms.filter(F.col("scraper") == "crowd_json")
-    framed = gyms.filter(F.col("scraper") == "framed")
-    routed = route_sites(gyms, routes)
-    parts = [
-        crowd.select(F.lit("POST").alias("method"), F.concat("url", F.lit(CROWD_SUFFIX)).alias("url"),
-                     F.lit("crowd").alias("role")),
-        crowd.select(F.lit("GET").alias("method"), "url", F.lit("home").alias("role")),
-        framed.select(F.lit("GET").alias("method"), "url", F.lit("framed_page").alias("role")),
-        routed.select(F.lit("GET").alias("method"), F.col("endpoint_url").alias("url"),
-                      F.col("scraper").alias("role")),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("method", "url").agg(F.collect_set("role").alias("roles"))
-
-
-def _crowd_fields(body: Column) -> Column:
-    """Parsed crowd JSON: value and whether the body could be read."""
+def gym_endpoints(gyms: DataFrame, routes: DataFrame, added: Sequence[AddedExtractor] = ()) -> DataFrame:
+    """(site, role, zone_pos, method, url) for every response that a catalogue gym reads.
+
+    The role says how the body is read: ``crowd`` and its fallback ``home`` for
+    crowd_json gyms, else the name of the gym's extractor.
+    """
+    _check_names(added)
+    routed = [*ROUTED_SCRAPERS, *[a.name for a in added if a.routed]]
+
+    def endpoint(role: str, method: str, url: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.lit(0).alias("zone_pos"),
+                        F.lit(method).alias("method"), url.alias("url"))
+
+    scraper = F.col("scraper")
+    own = F.when(scraper == "crowd_json", F.array(
+        endpoint("crowd", "POST", F.concat("url", F.lit(CROWD_SUFFIX))), endpoint("home", "GET", F.col("url"))))
+    own = own.when(scraper == "framed", F.array(endpoint("framed", "GET", F.col("url"))))
+    for a in added:
+        if not a.routed:
+            own = own.when(scraper == a.name, F.array(
+                endpoint(a.name, a.method, F.concat("url", F.lit(a.path)))))
+    direct = gyms.select(F.col("gym_name").alias("site"), F.inline(own))
+    method = F.lit("GET")
+    for a in added:
+        method = F.when(F.col("scraper") == a.name, a.method).otherwise(method)
+    by_route = route_sites(gyms.filter(scraper.isin(routed)), routes).select(
+        "site", F.col("scraper").alias("role"), "zone_pos", method.alias("method"),
+        F.col("endpoint_url").alias("url"))
+    return direct.unionByName(by_route)
+
+
+def _crowd_value(body: Column) -> Column:
+    """Value of a crowd JSON object; null when it, its level or its queue can't be read."""
     m = F.from_json(body, "map<string,string>")
     level_text = F.coalesce(m["percent"], m["level"])
     level = numbers.parse_integer(level_text)
@@ -83,7 +122,7 @@ def _crowd_fields(body: Column) -> Column:
         & (queue_text.isNull() | queue.isNotNull())
     )
     value = F.coalesce(level, F.lit(0)).cast("double") + F.when(queue > 0, queue / 10.0).otherwise(0.0)
-    return F.struct(ok.alias("ok"), value.alias("value"))
+    return F.when(ok, value)
 
 
 def _counter_value(body: Column) -> Column:
@@ -96,54 +135,60 @@ def _counter_value(body: Column) -> Column:
     return F.when(usable, F.floor(ratio) + F.lit(0.0)).cast("double")
 
 
-PARSED_FIELDS = ["crowd", "margin", "width", "halls", "counter", "frame_left", "pointer", "frame_url"]
+def _one(value: Column) -> Column:
+    """A value as the only zone; null stays null."""
+    return F.when(value.isNotNull(), F.array(value))
 
 
-def parse_payloads(payloads: DataFrame, roles: DataFrame) -> DataFrame:
-    """Every landed response with the fields its URL's roles need; no body.
+def parse_payloads(payloads: DataFrame, endpoints: DataFrame, added: Sequence[AddedExtractor] = ()) -> DataFrame:
+    """Every landed response with its readers and the fields they need; no body.
 
-    The role table is a small dimension that Spark broadcasts by its size, so
+    ``values`` has one field per role, an array of zone values or null. The
+    endpoint table is a small dimension that Spark broadcasts by its size, so
     parsing runs map-side. Readers that build on each other run in successive
     projections, so an intermediate (the page without comments, a tag, a
     link) is computed once per response rather than once per use.
     """
-    tagged = payloads.join(roles, ["method", "url"], "left").withColumn(
-        "roles", F.coalesce("roles", F.array().cast("array<string>"))
-    )
+    readers = endpoints.groupBy("method", "url").agg(
+        F.collect_list(F.struct("site", "role", "zone_pos")).alias("readers"))
+    tagged = payloads.filter("run_id is not null and url is not null").join(readers, ["method", "url"], "left")
+    roles = F.col("readers.role")
 
     def has(role: str) -> Column:
-        return F.array_contains(F.col("roles"), role) & (F.col("status_code") == 200)
+        return F.array_contains(roles, role) & (F.col("status_code") == 200)
 
-    keep = ["run_id", "method", "url", "status_code", "fetched_at", "payload_id"]
+    keep = ["run_id", "method", "url", "status_code", "fetched_at", "payload_id", "readers"]
     body = F.col("body")
-    stage1 = tagged.select(
-        *keep, "roles", "body",
-        F.when(has("pointer") | has("framed_page"), html.visible_markup(body)).alias("_visible"),
+    with_markup = tagged.select(
+        *keep, "body",
+        F.when(has("pointer") | has("framed"), html.visible_markup(body)).alias("_visible"),
     )
     visible = F.col("_visible")
-    stage2 = stage1.select(
+    read = with_markup.select(
         *keep,
-        F.when(has("crowd"), _crowd_fields(body)).alias("crowd"),
-        F.when(has("home"), html.margin_left(body)).alias("margin"),
-        F.when(has("zone_bars"), html.first_width(body)).alias("width"),
-        F.when(has("hall_board"), html.board_halls(body)).alias("halls"),
-        F.when(has("headcount"), _counter_value(body)).alias("counter"),
         F.when((F.col("method") == "GET") & (F.col("status_code") == 200), html.first_left(body)).alias("frame_left"),
+        F.when(has("hall_board"), html.board_halls(body)).alias("halls"),
         F.when(has("pointer"), html.pointer_tag(visible)).alias("_tag"),
-        F.when(has("framed_page"), html.iframe_src(visible)).alias("_ref"),
-    )
-    stage3 = stage2.select(
-        *keep, "crowd", "margin", "width", "halls", "counter", "frame_left", "_ref",
-        html.style_attribute(F.col("_tag")).alias("_style"),
-    )
-    return stage3.select(
-        *keep, "crowd", "margin", "width", "halls", "counter", "frame_left",
-        html.first_left(F.col("_style")).alias("pointer"),
+        F.when(has("framed"), html.iframe_src(visible)).alias("_ref"),
+        F.when(has("crowd"), _one(_crowd_value(body))).alias("_crowd"),
+        F.when(has("home"), _one(F.floor(html.margin_left(body)).cast("double"))).alias("_home"),
+        F.when(has("zone_bars"), F.array(F.coalesce(html.first_width(body), F.lit(0.0)))).alias("_zone_bars"),
+        F.when(has("headcount"), _one(_counter_value(body))).alias("_headcount"),
+        *[F.when(has(a.name), a.read(body)).cast("array<double>").alias(f"_added_{i}") for i, a in enumerate(added)],
+    ).withColumn("_style", html.style_attribute(F.col("_tag")))
+    return read.select(
+        *keep, "frame_left", "halls",
         F.when(F.col("_ref").isNotNull(), html.resolve_url(F.col("url"), F.col("_ref"))).alias("frame_url"),
+        F.struct(
+            F.col("_crowd").alias("crowd"), F.col("_home").alias("home"),
+            _one(html.first_left(F.col("_style"))).alias("pointer"),
+            F.col("_zone_bars").alias("zone_bars"), F.col("_headcount").alias("headcount"),
+            *[F.col(f"_added_{i}").alias(a.name) for i, a in enumerate(added)],
+        ).alias("values"),
     )
 
 
-def parsed_responses(payloads: DataFrame, gyms: DataFrame, routes: DataFrame) -> DataFrame:
+def parsed_responses(payloads: DataFrame, endpoints: DataFrame, added: Sequence[AddedExtractor] = ()) -> DataFrame:
     """Per run, method and URL: the parsed fields of the response the run uses.
 
     Parsing happens before the pick of the latest fetch, so only the small
@@ -151,162 +196,132 @@ def parsed_responses(payloads: DataFrame, gyms: DataFrame, routes: DataFrame) ->
     Every 200 GET response also gets ``frame_left`` (first ``left: N%``), so
     a framed document can be read wherever its resolved URL points.
     """
-    parsed = parse_payloads(payloads, endpoint_roles(gyms, routes))
-    keys = ["run_id", "method", "url"]
-    picked = parsed.groupBy(*keys).agg(
-        F.max_by(
-            F.struct("status_code", "fetched_at", "payload_id", *PARSED_FIELDS),
-            F.struct("fetched_at", "payload_id"),
-        ).alias("r")
+    fields = ["status_code", "readers", "frame_left", "halls", "frame_url", "values"]
+    picked = parse_payloads(payloads, endpoints, added).groupBy("run_id", "method", "url").agg(
+        F.max_by(F.struct(*fields), F.struct("fetched_at", "payload_id")).alias("response"))
+    return picked.select("run_id", "method", "url", *[F.col(f"response.{c}").alias(c) for c in fields])
+
+
+def gym_values(parsed: DataFrame, added: Sequence[AddedExtractor] = ()) -> DataFrame:
+    """Per gym and run, what its responses say.
+
+    ``crowd_answered``: the crowd endpoint had status 200. ``parts``: readable
+    responses in zone order. ``home``: the crowd fallback. A framed gym's value
+    comes from the document that its page frames, read in the same run.
+    """
+    read = parsed.select("run_id", "status_code", "halls", "frame_url", "values", F.inline("readers"))
+    role = F.col("role")
+    hall = F.get(F.filter("halls", lambda h: F.contains(F.col("site"), h["title"])), 0)
+    value = F.when(role == "hall_board", F.when(hall.isNotNull(), F.array(hall["bouldern"], hall["klettern"])))
+    for name in ("crowd", "pointer", "zone_bars", "headcount", *[a.name for a in added]):
+        value = value.when(role == name, F.col("values").getField(name))
+    gathered = read.select("*", value.alias("value")).groupBy("site", "run_id").agg(
+        F.coalesce(F.bool_or((role == "crowd") & (F.col("status_code") == 200)), F.lit(False)).alias("crowd_answered"),
+        F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("zone_pos", "value")))).alias("parts"),
+        F.max(F.when(role == "home", F.col("values.home"))).alias("home"),
+        F.max(F.when(role == "framed", F.col("frame_url"))).alias("frame_url"),
     )
-    return picked.select(*keys, *[F.col(f"r.{c}").alias(c) for c in
-                                  ["status_code", "fetched_at", "payload_id", *PARSED_FIELDS]])
+    # Only a 200 GET response has this field, so a run has one row per URL here.
+    frames = parsed.filter(F.col("frame_left").isNotNull()).select(
+        F.col("run_id").alias("_run"), F.col("url").alias("_url"), "frame_left")
+    return gathered.join(frames, (F.col("run_id") == F.col("_run")) & (F.col("frame_url") == F.col("_url")),
+                         "left").drop("_run", "_url", "frame_url")
 
 
-def gym_runs(payloads: DataFrame, gyms: DataFrame) -> DataFrame:
-    """Every catalogue gym paired with every run that landed payloads."""
-    runs = payloads.select("run_id").distinct()
-    catalog = gyms.select("gym_id", F.col("gym_name").alias("site"), "url", "location", "scraper")
-    return pair_runs_with_catalog(runs, catalog)
+def gym_runs(runs: DataFrame, gyms: DataFrame) -> DataFrame:
+    """The work list: every catalogue gym in every collector run.
 
+    Runs are dealt out by id into a fixed number of partitions first, so the
+    pairs are made in many tasks however small the list of runs is.
+    """
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(parts, "run_id").crossJoin(gyms.withColumnRenamed("gym_name", "site"))
 
-def _responses(parsed: DataFrame, method: str, cols: list[str], prefix: str) -> DataFrame:
-    sel = parsed.filter(F.col("method") == method).select(
-        F.col("run_id").alias(f"{prefix}_run"), F.col("url").alias(f"{prefix}_url"),
-        F.col("status_code").alias(f"{prefix}_status"),
-        *[F.col(c).alias(f"{prefix}_{c}") for c in cols],
-    )
-    return sel
 
+def read_gyms(runs: DataFrame, gyms: DataFrame, endpoints: DataFrame, parsed: DataFrame,
+              added: Sequence[AddedExtractor] = ()) -> DataFrame:
+    """Every gym and run with ``zones``, ``parse_ok`` and ``reason``.
 
-def _result(df: DataFrame, ok: Column, value: Column) -> DataFrame:
-    return df.select(
-        "site", "run_id",
-        F.when(ok, value).otherwise(_zero()).alias("zones"),
-        F.coalesce(ok, F.lit(False)).alias("parse_ok"),
+    Columns of ``runs`` and ``gyms`` stay. ``fallback`` marks crowd_json gyms
+    read from their home page because the crowd endpoint failed.
+    """
+    known = [*KNOWN_SCRAPERS, *[a.name for a in added]]
+    expected = endpoints.filter(F.col("role") != "home").groupBy(F.col("site").alias("gym_name")).agg(
+        F.count(F.lit(1)).alias("n_endpoints"))
+    work = gym_runs(runs, gyms.join(expected, "gym_name", "left"))
+    joined = work.join(gym_values(parsed, added), ["site", "run_id"], "left")
+    crowd = F.col("scraper") == "crowd_json"
+    answered = F.coalesce("crowd_answered", F.lit(False))
+    whole = F.when(F.size("parts") == F.col("n_endpoints"), F.flatten(F.transform("parts", lambda p: p["value"])))
+    zones = (
+        F.when(crowd & ~answered, F.col("home"))
+        .when(F.col("scraper") == "framed", _one(F.col("frame_left")))
+        .otherwise(whole)
+    )
+    skipped = F.when(~F.col("scraper").isin(known), "unknown_scraper").when(
+        F.col("n_endpoints").isNull(), "no_route")
+    kept = [*runs.columns, *[c for c in gyms.columns if c != "gym_name"]]
+    return joined.select("site", *kept, (crowd & ~answered).alias("fallback"), zones.alias("_zones"),
+                         skipped.alias("_skipped")).select(
+        "site", *kept, "fallback",
+        F.when(F.col("_skipped").isNull(), F.coalesce("_zones", F.array(F.lit(0.0)))).alias("zones"),
+        (F.col("_skipped").isNull() & F.col("_zones").isNotNull()).alias("parse_ok"),
+        F.coalesce("_skipped", F.when(F.col("_zones").isNull(), "failed")).alias("reason"),
     )
 
 
-def _crowd_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
-    crowd = pairs.filter(F.col("scraper") == "crowd_json").withColumn(
-        "crowd_url", F.concat("url", F.lit(CROWD_SUFFIX)))
-    resp = _responses(parsed, "POST", ["crowd"], "c")
-    return crowd.join(resp, (F.col("run_id") == F.col("c_run")) & (F.col("crowd_url") == F.col("c_url")),
-                      "left")
+def dispatch_extractors(read: DataFrame) -> DataFrame:
+    """Every (gym, run) with the result of the extractor its catalogue row names."""
+    return read.select("site", "run_id", "scraper", "zones", "parse_ok", "reason")
 
 
-def extract_crowd_json(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Crowd JSON of crowd_json gyms whose crowd response has status 200."""
-    joined = _crowd_pairs(pairs, parsed).filter(F.col("c_status") == 200)
-    return _result(joined, F.col("c_crowd.ok"), F.array(F.col("c_crowd.value")))
+def _results_of(read: DataFrame, scraper: str) -> DataFrame:
+    return read.filter((F.col("scraper") == scraper) & ~F.col("reason").eqNullSafe("no_route"))
 
 
-def extract_margin_percent(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Home-page fallback for crowd_json gyms whose crowd response failed."""
-    failed = _crowd_pairs(pairs, parsed).filter(
-        F.col("c_status").isNull() | (F.col("c_status") != 200))
-    home = _responses(parsed, "GET", ["margin"], "h")
-    joined = failed.join(home, (F.col("run_id") == F.col("h_run")) & (F.col("url") == F.col("h_url")),
-                         "left")
-    ok = (F.col("h_status") == 200) & F.col("h_margin").isNotNull()
-    return _result(joined, ok, F.array(F.floor(F.col("h_margin")).cast("double")))
+_RESULT = ["site", "run_id", "zones", "parse_ok"]
 
 
-def _routed(pairs: DataFrame, routes_of_gyms: DataFrame, scraper: str) -> DataFrame:
-    ends = routes_of_gyms.filter(F.col("scraper") == scraper).select(
-        F.col("site").alias("_site"), "zone_pos", "endpoint_url")
-    mine = pairs.filter(F.col("scraper") == scraper)
-    return mine.join(ends, mine["site"] == ends["_site"]).drop("_site")
+def extract_crowd_json(read: DataFrame) -> DataFrame:
+    """Crowd JSON of crowd_json gyms whose crowd response has status 200."""
+    return _results_of(read, "crowd_json").filter(~F.col("fallback")).select(*_RESULT)
 
 
-def _join_endpoint(df: DataFrame, parsed: DataFrame, cols: list[str]) -> DataFrame:
-    resp = _responses(parsed, "GET", cols, "e")
-    return df.join(resp, (F.col("run_id") == F.col("e_run")) & (F.col("endpoint_url") == F.col("e_url")),
-                   "left")
+def extract_margin_percent(read: DataFrame) -> DataFrame:
+    """Home-page fallback for crowd_json gyms whose crowd response failed."""
+    return _results_of(read, "crowd_json").filter("fallback").select(*_RESULT)
 
 
-def extract_pointer_percent(pairs: DataFrame, parsed: DataFrame, routes_of_gyms: DataFrame) -> DataFrame:
+def extract_pointer_percent(read: DataFrame) -> DataFrame:
     """Pointer position of routed pointer gyms."""
-    joined = _join_endpoint(_routed(pairs, routes_of_gyms, "pointer"), parsed, ["pointer"])
-    ok = (F.col("e_status") == 200) & F.col("e_pointer").isNotNull()
-    return _result(joined, ok, F.array(F.col("e_pointer")))
+    return _results_of(read, "pointer").select(*_RESULT)
 
 
-def extract_zone_bars(pairs: DataFrame, parsed: DataFrame, routes_of_gyms: DataFrame) -> DataFrame:
+def extract_zone_bars(read: DataFrame) -> DataFrame:
     """One bar width per route endpoint of routed zone_bars gyms, in zone order."""
-    joined = _join_endpoint(_routed(pairs, routes_of_gyms, "zone_bars"), parsed, ["width"])
-    per_gym = joined.groupBy("site", "run_id").agg(
-        F.bool_and(F.coalesce(F.col("e_status") == 200, F.lit(False))).alias("all_ok"),
-        F.array_sort(F.collect_list(F.struct("zone_pos", F.coalesce("e_width", F.lit(0.0)).alias("w"))))
-        .alias("bars"),
-    )
-    return _result(per_gym, F.col("all_ok"), F.transform("bars", lambda b: b["w"]))
+    return _results_of(read, "zone_bars").select(*_RESULT)
 
 
-def extract_hall_board(pairs: DataFrame, parsed: DataFrame, routes_of_gyms: DataFrame) -> DataFrame:
+def extract_hall_board(read: DataFrame) -> DataFrame:
     """The gym's hall on the shared board: [bouldern, klettern]."""
-    joined = _join_endpoint(_routed(pairs, routes_of_gyms, "hall_board"), parsed, ["halls"])
-    hall = F.get(F.filter("e_halls", lambda h: F.contains(F.col("site"), h["title"])), 0)
-    ok = (F.col("e_status") == 200) & hall.isNotNull()
-    return _result(joined, ok, F.array(hall["bouldern"], hall["klettern"]))
+    return _results_of(read, "hall_board").select(*_RESULT)
 
 
-def extract_headcount_ratio(pairs: DataFrame, parsed: DataFrame, routes_of_gyms: DataFrame) -> DataFrame:
+def extract_headcount_ratio(read: DataFrame) -> DataFrame:
     """Visitor share from the two counter spans of routed headcount gyms."""
-    joined = _join_endpoint(_routed(pairs, routes_of_gyms, "headcount"), parsed, ["counter"])
-    ok = (F.col("e_status") == 200) & F.col("e_counter").isNotNull()
-    return _result(joined, ok, F.array(F.col("e_counter")))
+    return _results_of(read, "headcount").select(*_RESULT)
 
 
-def extract_framed_percent(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
+def extract_framed_percent(read: DataFrame) -> DataFrame:
     """Pointer position inside the document framed by a framed gym's page."""
-    mine = pairs.filter(F.col("scraper") == "framed")
-    page = _responses(parsed, "GET", ["frame_url"], "p")
-    with_page = mine.join(page, (F.col("run_id") == F.col("p_run")) & (F.col("url") == F.col("p_url")),
-                          "left")
-    frame = _responses(parsed, "GET", ["frame_left"], "f")
-    joined = with_page.join(
-        frame, (F.col("run_id") == F.col("f_run")) & (F.col("p_frame_url") == F.col("f_url")), "left")
-    ok = (F.col("p_status") == 200) & F.col("p_frame_url").isNotNull() \
-        & (F.col("f_status") == 200) & F.col("f_frame_left").isNotNull()
-    return _result(joined, ok, F.array(F.col("f_frame_left")))
-
-
-def dispatch_extractors(pairs: DataFrame, parsed: DataFrame, routes_of_gyms: DataFrame) -> DataFrame:
-    """Every (gym, run) with the result of the extractor its catalogue row names."""
-    results = [
-        extract_crowd_json(pairs, parsed),
-        extract_margin_percent(pairs, parsed),
-        extract_pointer_percent(pairs, parsed, routes_of_gyms),
-        extract_zone_bars(pairs, parsed, routes_of_gyms),
-        extract_hall_board(pairs, parsed, routes_of_gyms),
-        extract_headcount_ratio(pairs, parsed, routes_of_gyms),
-        extract_framed_percent(pairs, parsed),
-    ]
-    extracted = results[0]
-    for r in results[1:]:
-        extracted = extracted.unionByName(r)
-    routed_sites = routes_of_gyms.select(F.col("site").alias("_routed")).distinct()
-    base = pairs.select("site", "run_id", "scraper").join(
-        routed_sites, F.col("site") == F.col("_routed"), "left")
-    status = F.when(~F.col("scraper").isin(*KNOWN_SCRAPERS), "unknown_scraper").when(
-        F.col("scraper").isin(*ROUTED_SCRAPERS) & F.col("_routed").isNull(), "no_route")
-    skipped = base.filter(status.isNotNull()).select(
-        "site", "run_id", "scraper",
-        F.lit(None).cast("array<double>").alias("zones"),
-        F.lit(False).alias("parse_ok"),
-        status.alias("reason"),
-    )
-    read = base.filter(status.isNull()).drop("_routed").join(extracted, ["site", "run_id"])
-    read = read.select(
-        "site", "run_id", "scraper", "zones", "parse_ok",
-        F.when(F.col("parse_ok"), F.lit(None).cast("string")).otherwise(F.lit("failed")).alias("reason"),
-    )
-    return read.unionByName(skipped)
+    return _results_of(read, "framed").select(*_RESULT)
+
+
+def has_reading() -> Column:
+    """Whether a gym was read and at least one zone value differs from 0."""
+    return F.col("parse_ok") & F.exists("zones", lambda z: z.isNull() | (z != 0))
 
 
 def drop_empty_readings(dispatched: DataFrame) -> DataFrame:
     """Readable rows with at least one zone value other than 0."""
-    return dispatched.filter(
-        F.col("parse_ok") & F.exists("zones", lambda z: z.isNull() | (z != 0))
-    ).select("site", "run_id", "zones")
+    return dispatched.filter(has_reading()).select("site", "run_id", "zones")

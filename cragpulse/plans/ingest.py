@@ -10,7 +10,9 @@ zone layout, and the weather of the gym's location for that run is attached.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragpulse.functions import numbers
@@ -18,7 +20,6 @@ from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators import extract as ex
 from cragpulse.operators.layouts import attach_layout
 from cragpulse.operators.weather import normalize_weather
-from cragpulse.session import checkpoint_root
 from cragpulse.sources.tables import TableSet
 
 INGEST_START = "07:00"
@@ -27,23 +28,20 @@ READING_COLUMNS = ["site", "zone", "ts", "occupancy", "weather_temp", "weather_s
 
 
 class IngestInputs:
-    """The landed tables one ingest reads, with the shared intermediate results.
-
-    Intermediate frames (parsed responses, the gym-run work list, dispatch
-    results) are built once and reused by every report derived from them.
-    """
+    """The landed tables one ingest reads, and the results its reports share."""
 
     def __init__(self, payloads: DataFrame, weather_obs: DataFrame, gyms: DataFrame,
-                 routes: DataFrame, layouts: DataFrame):
+                 routes: DataFrame, layouts: DataFrame, added: Sequence[ex.AddedExtractor] = ()):
         self.payloads = payloads
         self.weather_obs = weather_obs
         self.gyms = gyms
         self.routes = routes
         self.layouts = layouts
-        self._cache: dict[str, DataFrame] = {}
+        self.added = tuple(added)
 
     @classmethod
-    def from_tables(cls, tables: TableSet, start_utc=None, end_utc=None) -> "IngestInputs":
+    def from_tables(cls, tables: TableSet, start_utc=None, end_utc=None,
+                    added: Sequence[ex.AddedExtractor] = ()) -> "IngestInputs":
         """Read the landed tables, optionally only runs started in [start_utc, end_utc)."""
         payloads, weather = tables.payloads(), tables.weather_obs()
         if start_utc is not None:
@@ -52,67 +50,69 @@ class IngestInputs:
         if end_utc is not None:
             payloads = payloads.filter(F.col("run_started_at") < F.lit(end_utc).cast("timestamp_ntz"))
             weather = weather.filter(F.col("run_started_at") < F.lit(end_utc).cast("timestamp_ntz"))
-        return cls(payloads, weather, tables.gyms(), tables.routes(), tables.zone_layouts())
+        return cls(payloads, weather, tables.gyms(), tables.routes(), tables.zone_layouts(), added)
+
+    def stored_runs(self) -> "IngestInputs":
+        """The same inputs without the responses of runs that aren't stored, so none of them is parsed."""
+        slot = ts_fn.snap_to_slot(ts_fn.to_local_time(F.col("run_started_at")))
+        return IngestInputs(self.payloads.filter(in_ingest_hours(slot)), self.weather_obs, self.gyms,
+                            self.routes, self.layouts, self.added)
+
+    def read_gyms(self) -> DataFrame:
+        """Every gym and run with its slot, zone layout, location and extraction result."""
+        gyms = attach_layout(self.gyms.select("gym_name", "location", "scraper"), self.layouts, "gym_name")
+        endpoints = ex.gym_endpoints(self.gyms, self.routes, self.added)
+        parsed = ex.parsed_responses(self.payloads, endpoints, self.added)
+        return ex.read_gyms(slots_of_runs(self.payloads), gyms.withColumnRenamed("zones", "layout"),
+                            endpoints, parsed, self.added)
 
-    def _memo(self, key: str, build) -> DataFrame:
-        if key not in self._cache:
-            self._cache[key] = build()
-        return self._cache[key]
+    def dispatched(self) -> DataFrame:
+        return ex.dispatch_extractors(self.read_gyms())
 
-    def parsed(self) -> DataFrame:
-        """Parsed responses, checkpointed: every extractor and report reads them,
-        and a lost executor then re-reads small files instead of re-parsing pages."""
-        def build() -> DataFrame:
-            checkpoint_root(self.payloads.sparkSession)
-            return ex.parsed_responses(self.payloads, self.gyms, self.routes).checkpoint(eager=True)
-        return self._memo("parsed", build)
+    def weather(self) -> DataFrame:
+        return normalize_weather(self.weather_obs)
 
-    def pairs(self) -> DataFrame:
-        return self._memo("pairs", lambda: ex.gym_runs(self.payloads, self.gyms))
+    def runs(self) -> DataFrame:
+        return run_slots(self.payloads)
 
-    def routes_of_gyms(self) -> DataFrame:
-        return self._memo("routes_of_gyms", lambda: ex.route_sites(self.gyms, self.routes))
 
-    def dispatched(self) -> DataFrame:
-        return self._memo("dispatched", lambda: ex.dispatch_extractors(
-            self.pairs(), self.parsed(), self.routes_of_gyms()))
+def in_ingest_hours(slot: Column, start: str = INGEST_START, end: str = INGEST_END) -> Column:
+    """Whether a slot's time of day is one that the ingest stores."""
+    a, b = ts_fn.check_hours(start, end)
+    return ts_fn.minute_of_day(slot).between(a, b)
 
-    def weather(self) -> DataFrame:
-        return self._memo("weather", lambda: normalize_weather(self.weather_obs))
 
-    def runs(self) -> DataFrame:
-        return self._memo("runs", lambda: run_slots(self.payloads))
+def slots_of_runs(payloads: DataFrame, start: str = INGEST_START, end: str = INGEST_END) -> DataFrame:
+    """Per run: its start in UTC and Berlin time, its slot and whether that is stored."""
+    runs = payloads.groupBy("run_id").agg(F.min("run_started_at").alias("run_started_at"))
+    local = runs.withColumn("local_ts", ts_fn.to_local_time(F.col("run_started_at")))
+    slotted = local.withColumn("slot_ts", ts_fn.snap_to_slot(F.col("local_ts")))
+    return slotted.withColumn("stored", in_ingest_hours(F.col("slot_ts"), start, end))
 
 
 def run_slots(payloads: DataFrame, start: str = INGEST_START, end: str = INGEST_END) -> DataFrame:
     """Per run: Berlin local start, slot, whether the slot is stored, runs per slot."""
-    a, b = ts_fn.check_hours(start, end)
-    runs = payloads.groupBy("run_id").agg(F.min("run_started_at").alias("run_started_at"))
-    local = runs.select(
-        "run_id", "run_started_at", ts_fn.to_local_time(F.col("run_started_at")).alias("local_ts")
-    ).withColumn("slot_ts", ts_fn.snap_to_slot(F.col("local_ts")))
-    stored = ts_fn.minute_of_day(F.col("slot_ts")).between(a, b)
-    per_slot = local.groupBy("slot_ts").agg(F.count(F.lit(1)).cast("int").alias("runs_in_slot"))
-    return local.withColumn("stored", stored).join(per_slot, "slot_ts").select(
+    runs = slots_of_runs(payloads, start, end)
+    per_slot = runs.groupBy("slot_ts").agg(F.count(F.lit(1)).cast("int").alias("runs_in_slot"))
+    return runs.join(per_slot, "slot_ts").select(
         "run_id", "run_started_at", "local_ts", "slot_ts", "stored", "runs_in_slot"
     )
 
 
+def _with_weather(read: DataFrame, inputs: IngestInputs) -> DataFrame:
+    weather = inputs.weather().select("run_id", "location", "weather_temp", "weather_status")
+    return read.join(weather, ["run_id", "location"], "left")
+
+
 def ingest_readings(inputs: IngestInputs) -> DataFrame:
     """Readings with the zone's index in the layout kept (for re-packing)."""
-    kept = ex.drop_empty_readings(inputs.dispatched()).withColumnRenamed("zones", "values")
-    stored = inputs.runs().filter("stored").select("run_id", "slot_ts")
-    gyms = inputs.gyms.select(F.col("gym_name").alias("site"), "location")
-    with_run = kept.join(stored, "run_id").join(gyms, "site")
-    laid_out = attach_layout(with_run, inputs.layouts, "site")
-    n = F.least(F.size("zones"), F.size("values"))
-    exploded = laid_out.select(
-        "site", "run_id", "slot_ts", "location",
-        F.posexplode(F.arrays_zip(F.slice("zones", 1, n).alias("zone"),
-                                  F.slice("values", 1, n).alias("value"))).alias("zone_idx", "z"),
-    )
-    weather = inputs.weather().select("run_id", "location", "weather_temp", "weather_status")
-    return exploded.join(weather, ["run_id", "location"], "left").select(
+    kept = inputs.stored_runs().read_gyms().filter(F.col("stored") & ex.has_reading())
+    n = F.least(F.size("layout"), F.size("zones"))
+    return _with_weather(kept, inputs).select(
+        "site", "slot_ts", "run_id", "weather_temp", "weather_status",
+        F.posexplode(F.arrays_zip(F.slice("layout", 1, n).alias("zone"),
+                                  F.slice("zones", 1, n).alias("value"))).alias("zone_idx", "z"),
+    ).select(
         "site",
         F.col("z.zone").alias("zone"),
         F.col("slot_ts").alias("ts"),
@@ -130,32 +130,23 @@ def ingest_batch(inputs: IngestInputs) -> DataFrame:
 
 def extraction_quarantine(inputs: IngestInputs) -> DataFrame:
     """Unreadable gyms of stored runs, with the reason and the run's slot."""
-    failed = inputs.dispatched().filter(~F.col("parse_ok"))
-    stored = inputs.runs().filter("stored").select("run_id", "slot_ts")
-    return failed.join(stored, "run_id").select("site", "run_id", "scraper", "reason", "slot_ts")
+    failed = inputs.stored_runs().read_gyms().filter(F.col("stored") & ~F.col("parse_ok"))
+    return failed.select("site", "run_id", "scraper", "reason", "slot_ts")
 
 
 def ingest_run_summary(inputs: IngestInputs) -> DataFrame:
     """Per run: slot, stored flag, gyms read, failed and empty, readings written."""
-    d = inputs.dispatched()
-    kept = ex.drop_empty_readings(d).select("site", "run_id", F.lit(True).alias("_kept"))
-    per_gym = d.join(kept, ["site", "run_id"], "left")
-    gym_counts = per_gym.groupBy("run_id").agg(
-        F.count_if(F.col("parse_ok")).cast("int").alias("gyms_ok"),
-        F.count_if(~F.col("parse_ok")).cast("int").alias("gyms_failed"),
-        F.count_if(F.col("parse_ok") & F.col("_kept").isNull()).cast("int").alias("gyms_empty"),
-    )
-    reading_counts = ingest_batch(inputs).groupBy(F.col("ingest_seq").alias("run_id")).agg(
-        F.count(F.lit(1)).cast("int").alias("readings"),
-        F.count_if(F.col("weather_status").isNull()).cast("int").alias("weather_missing"),
-    )
-    runs = inputs.runs().select("run_id", "slot_ts", "stored")
-    out = runs.join(gym_counts, "run_id", "left").join(reading_counts, "run_id", "left")
-    return out.select(
-        "run_id", "slot_ts", "stored",
-        *[F.coalesce(c, F.lit(0)).cast("int").alias(c)
-          for c in ("gyms_ok", "gyms_failed", "gyms_empty", "readings", "weather_missing")],
+    read = _with_weather(inputs.read_gyms(), inputs)
+    written = F.when(F.col("stored") & ex.has_reading(), F.greatest(F.least(F.size("layout"), F.size("zones")), F.lit(0)))
+    per_run = read.withColumn("_written", F.coalesce(written, F.lit(0))).groupBy("run_id", "slot_ts", "stored").agg(
+        F.count_if("parse_ok").alias("gyms_ok"),
+        F.count_if(~F.col("parse_ok")).alias("gyms_failed"),
+        F.count_if(F.col("parse_ok") & ~ex.has_reading()).alias("gyms_empty"),
+        F.sum("_written").alias("readings"),
+        F.sum(F.when(F.col("weather_status").isNull(), F.col("_written")).otherwise(0)).alias("weather_missing"),
     )
+    counts = ("gyms_ok", "gyms_failed", "gyms_empty", "readings", "weather_missing")
+    return per_run.select("run_id", "slot_ts", "stored", *[F.col(c).cast("int").alias(c) for c in counts])
 
 
 def as_history_rows(inputs: IngestInputs) -> DataFrame:
