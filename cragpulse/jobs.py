@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragpulse.functions.timeslots import parse_log_time
-from cragpulse.operators import catalog, extract, profiles, series, weather
+from cragpulse.operators import catalog, comparisons, extract, profiles, series, weather
 from cragpulse.operators import repair as rp
-from cragpulse.plans import forecast, ingest
+from cragpulse.plans import backfill, forecast, ingest
 from cragpulse.plans import repair as repair_plan
 from cragpulse.plans.ingest import IngestInputs
 from cragpulse.session import scratch_path
 from cragpulse.sources import history
-from cragpulse.sources.sinks import append_partitioned, read_partitioned
+from cragpulse.sources.sinks import append_partitioned, compact_table, read_partitioned
 from cragpulse.sources.tables import TableSet
 from cragpulse.sources.tables import read_landed_payloads as landed
 from cragpulse.streaming.ingest import run_ingest_stream
@@ -30,9 +30,13 @@ def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
-def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _readings(spark: SparkSession, tables_dir: str, site: str | None = None) -> DataFrame:
+    """Typed readings of all gyms, or of one: its filter then reaches the scan of the log."""
     t = _tables(spark, tables_dir)
-    return history.load_history(t.occupancy_log(), t.zone_layouts())
+    log = t.occupancy_log()
+    if site is not None:
+        log = log.filter(F.col("gym_name") == site)
+    return history.load_history(log, t.zone_layouts())
 
 
 # --- history ----------------------------------------------------------------
@@ -63,8 +67,13 @@ def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.latest_reading(_readings(spark, tables_dir))
 
 
-def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.weekday_profile(_readings(spark, tables_dir))
+def weekday_profile(spark: SparkSession, tables_dir: str, site: str | None = None,
+                    weekday: int | None = None) -> DataFrame:
+    """Mean occupancy per weekday and time of day; of all gyms and weekdays unless one is named."""
+    readings = _readings(spark, tables_dir, site)
+    if weekday is not None:
+        readings = series.filter_weekday(readings, weekday)
+    return profiles.weekday_profile(readings)
 
 
 def _default_site_day(readings: DataFrame) -> DataFrame:
@@ -116,8 +125,12 @@ def order_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.order_readings(_readings(spark, tables_dir))
 
 
-def day_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.day_series(_readings(spark, tables_dir))
+def day_series(spark: SparkSession, tables_dir: str, site: str | None = None, day=None) -> DataFrame:
+    """Occupancy curves per date; of all gyms and dates unless one is named."""
+    readings = _readings(spark, tables_dir, site)
+    if day is not None:
+        readings = readings.filter(F.to_date("ts") == F.lit(day))
+    return series.day_series(readings)
 
 
 def unpivot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,6 +224,10 @@ def repair_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_plan.repair_series(_readings(spark, tables_dir))
 
 
+def repair_queue_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair_plan.repair_queue_length(_readings(spark, tables_dir))
+
+
 def repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _readings(spark, tables_dir)
     return repair_plan.repair_audit(readings, repair_plan.repaired(readings))
@@ -350,17 +367,33 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ingest.as_history_rows(_ingest(spark, tables_dir)))
 
 
-def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the stored history, append the ingested batch, and read the table back."""
-
-
+def _appended_readings(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
+    """Path and columns of a new table holding the stored history and the ingested batch, appended to it."""
     path = scratch_path(spark, "readings")
     hist = _readings(spark, tables_dir)
     append_partitioned(spark, hist, path, batch_id="history")
     batch = ingest.ingest_batch(_ingest(spark, tables_dir)).withColumn(
         "waiting", F.lit(None).cast("double"))
     append_partitioned(spark, batch.select(*hist.columns), path)
-    return read_partitioned(spark, path).select(*hist.columns)
+    return path, hist.columns
+
+
+def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored history, append the ingested batch, and read the table back."""
+    path, columns = _appended_readings(spark, tables_dir)
+    return read_partitioned(spark, path).select(*columns)
+
+
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the files that appends left in the stored history, and read the table back."""
+    path, columns = _appended_readings(spark, tables_dir)
+    compact_table(spark, path)
+    return read_partitioned(spark, path).select(*columns)
+
+
+def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored history from all landed responses, as a new table."""
+    return backfill.run_backfill(spark, tables_dir, scratch_path(spark, "backfilled_history"))
 
 
 # --- forecast --------------------------------------------------------------------
@@ -412,6 +445,10 @@ def repeated_kfold_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.repeated_kfold_mae(spark, _readings(spark, tables_dir))
 
 
+def backtest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.backtest_forecast(_readings(spark, tables_dir))
+
+
 # --- streaming -------------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,3 +476,20 @@ def occupancy_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def busiest_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three busiest weekday time slots of every gym zone."""
     return profiles.busiest_slots(profiles.weekday_profile(_readings(spark, tables_dir)))
+
+
+def day_against_usual(spark: SparkSession, tables_dir: str, site: str | None = None, day=None) -> DataFrame:
+    """Curves per date beside the usual ones; of all gyms and dates unless one is named."""
+    return comparisons.day_against_usual(_readings(spark, tables_dir, site), day)
+
+
+def zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.zone_share(_readings(spark, tables_dir))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.feed_outages(_readings(spark, tables_dir))
+
+
+def quietest_gym_in_town(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.quietest_gym_in_town(_readings(spark, tables_dir), _tables(spark, tables_dir).gyms())

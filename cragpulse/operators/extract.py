@@ -231,11 +231,12 @@ def gym_values(parsed: DataFrame, added: Sequence[AddedExtractor] = ()) -> DataF
 def gym_runs(runs: DataFrame, gyms: DataFrame) -> DataFrame:
     """The work list: every catalogue gym in every collector run.
 
-    Runs are dealt out by id into a fixed number of partitions first, so the
-    pairs are made in many tasks however small the list of runs is.
+    Runs are dealt out into a fixed number of partitions first, so the pairs
+    are made in many tasks however small the list of runs is. They go by a hash
+    of the id: Spark would drop a second partitioning by the id itself.
     """
     parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return runs.repartition(parts, "run_id").crossJoin(gyms.withColumnRenamed("gym_name", "site"))
+    return runs.repartition(parts, F.xxhash64("run_id")).crossJoin(gyms.withColumnRenamed("gym_name", "site"))
 
 
 def read_gyms(runs: DataFrame, gyms: DataFrame, endpoints: DataFrame, parsed: DataFrame,

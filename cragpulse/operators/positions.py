@@ -45,18 +45,3 @@ def number_in_order(df: DataFrame, order: list[str | Column], name: str = "pos")
     # partition count, so it is always safe to broadcast.
     joined = ids.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return joined.withColumn(name, F.col("_off") + local + 1).drop("_mid", "_part", "_off")
-
-
-def number_within(df: DataFrame, group: list[str], order: list[str | Column],
-                  name: str = "pos") -> DataFrame:
-    """1-based positions restarting in every ``group``, ordered by ``order``.
-
-    Computed as the global position in (group, order) minus the group's first
-    global position, so a very large group is still spread over many tasks.
-    """
-    numbered = number_in_order(df, [*group, *order], "_g")
-    firsts = numbered.groupBy(*group).agg(F.min("_g").alias("_first"))
-    joined = numbered.join(firsts, [numbered[g].eqNullSafe(firsts[g]) for g in group])
-    for g in group:
-        joined = joined.drop(firsts[g])
-    return joined.withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")

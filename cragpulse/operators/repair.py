@@ -88,16 +88,20 @@ def remove_off_grid(readings: DataFrame, grid: Grid | None = None) -> DataFrame:
     return readings.filter(grid.on_grid(F.col("ts")))
 
 
-def insert_missing_slots(readings: DataFrame, grid: Grid | None = None) -> DataFrame:
+def insert_missing_slots(readings: DataFrame, grid: Grid | None = None, with_queue: bool = False) -> DataFrame:
     """Last reading per (site, zone, ts) plus a null placeholder per missing slot.
 
+    ``with_queue`` keeps the queue length ``waiting``; filling then treats it as
+    a further measure, which donors must have and targets receive.
+
     The de-duplicated series feeds the grid bounds, the missing-slot
     anti-join and the union, so it is checkpointed once: the history is
     parsed a single time and the later window pass restarts from it after a
     failure.
     """
     checkpoint_root(readings.sparkSession)
-    s = dedupe_readings(readings).select(*SLOT_COLUMNS).checkpoint(eager=True)
+    columns = [*SLOT_COLUMNS, "waiting"] if with_queue else SLOT_COLUMNS
+    s = dedupe_readings(readings).select(*columns).checkpoint(eager=True)
     missing = find_missing_slots(s, grid)
     placeholders = missing.select(
         "site", "zone", "ts",
@@ -106,7 +110,7 @@ def insert_missing_slots(readings: DataFrame, grid: Grid | None = None) -> DataF
         F.lit(None).cast("string").alias("weather_status"),
         F.lit(None).cast("long").alias("ingest_seq"),
     )
-    return s.unionByName(placeholders)
+    return s.unionByName(placeholders, allowMissingColumns=True)
 
 
 def _ignore_nulls(fn: str, col: str, offset: int, w: Window) -> Column:
@@ -125,6 +129,9 @@ def donor_context(slotted: DataFrame) -> DataFrame:
         & F.col("weather_temp").isNotNull()
         & F.col("weather_status").isNotNull()
     )
+    queue = "waiting" in slotted.columns
+    if queue:
+        donor = donor & F.col("waiting").isNotNull()
     base = slotted.withColumn("_day", F.to_date("ts")).select(
         "*",
         F.col("occupancy").isNull().alias("is_target"),
@@ -132,6 +139,7 @@ def donor_context(slotted: DataFrame) -> DataFrame:
         F.when(donor, F.col("occupancy")).alias("_dy"),
         F.when(donor, F.col("weather_temp")).alias("_dw"),
         F.when(donor, F.col("weather_status")).alias("_ds"),
+        *([F.when(donor, F.col("waiting")).alias("_dq")] if queue else []),
     )
     day = Window.partitionBy("site", "zone", "_day")
     ordered = day.orderBy("ts")
@@ -142,10 +150,14 @@ def donor_context(slotted: DataFrame) -> DataFrame:
         F.last("_ds", True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_status"),
         F.first("_ds", True).over(ordered.rowsBetween(1, Window.unboundedFollowing)).alias("next_status"),
     ]
+    sources = [("_dt", "t"), ("_dy", "y"), ("_dw", "w")]
+    if queue:
+        sources.append(("_dq", "q"))
+        cols.append(F.avg("_dq").over(day).alias("mean_waiting"))
     for tag, fn, k in (("p1", "lag", 1), ("p2", "lag", 2), ("n1", "lead", 1), ("n2", "lead", 2)):
-        for src, dst in (("_dt", "t"), ("_dy", "y"), ("_dw", "w")):
+        for src, dst in sources:
             cols.append(_ignore_nulls(fn, src, k, ordered).alias(f"{tag}_{dst}"))
-    return base.select("*", *cols).drop("_dt", "_dy", "_dw", "_ds")
+    return base.select("*", *cols).drop("_dt", "_dy", "_dw", "_ds", "_dq")
 
 
 def _method() -> Column:
@@ -239,13 +251,17 @@ def fill_gaps(slotted: DataFrame) -> DataFrame:
     filled = F.col("is_target") & (F.col("donors") > 0)
     occ = F.when(line, F.greatest(_line_value("y"), F.lit(0.0))).when(mean, F.col("mean_occupancy"))
     temp = F.when(line, _line_value("w")).when(mean, F.col("mean_temp"))
+    queue = []
+    if "waiting" in slotted.columns:
+        waiting = F.when(line, F.greatest(_line_value("q"), F.lit(0.0))).when(mean, F.col("mean_waiting"))
+        queue = [F.when(filled, waiting).otherwise(F.col("waiting")).alias("waiting")]
     return ctx.select(
         "site", "zone", "ts",
         F.when(filled, occ).otherwise(F.col("occupancy")).alias("occupancy"),
         F.when(filled, temp).otherwise(F.col("weather_temp")).alias("weather_temp"),
         F.when(filled, F.coalesce("prev_status", "next_status"))
         .otherwise(F.col("weather_status")).alias("weather_status"),
-        "ingest_seq",
+        "ingest_seq", *queue,
     )
 
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cragpulse.functions import timeslots as ts_fn
-from cragpulse.operators.positions import number_in_order, number_within
+from cragpulse.operators.positions import number_in_order
 
 MEASURES = ("occupancy", "weather_temp", "weather_status")
+_POSITIONS_AT_ONCE = 10_000
 
 
 def _last_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -50,13 +51,16 @@ def filter_site_day(readings: DataFrame, site: str, day: date) -> DataFrame:
     ).select("ts", "zone", "occupancy", "waiting", "ingest_seq")
 
 
-def filter_site_weekday(readings: DataFrame, site: str, weekday: int = 0) -> DataFrame:
-    """One gym's rows on one absolute weekday (Monday 0) over all history."""
+def filter_weekday(readings: DataFrame, weekday: int) -> DataFrame:
+    """Rows on one weekday (Monday 0) over all history."""
     if not 0 <= weekday <= 6:
         raise ValueError(f"weekday must be 0..6, got {weekday}")
-    return readings.filter(
-        (F.col("site") == F.lit(site)) & (ts_fn.weekday_number(F.col("ts")) == weekday)
-    )
+    return readings.filter(ts_fn.weekday_number(F.col("ts")) == weekday)
+
+
+def filter_site_weekday(readings: DataFrame, site: str, weekday: int = 0) -> DataFrame:
+    """One gym's rows on one absolute weekday (Monday 0) over all history."""
+    return filter_weekday(readings.filter(F.col("site") == F.lit(site)), weekday)
 
 
 def busiest_site_latest_day(readings: DataFrame) -> DataFrame:
@@ -93,16 +97,24 @@ def order_readings(readings: DataFrame) -> DataFrame:
 
 
 def day_series(readings: DataFrame) -> DataFrame:
-    """Each gym's curve per local date: HH:MM and occupancy in time order, per zone."""
-    rows = readings.select(
-        "site", F.to_date("ts").alias("day"), "zone", "ts",
-        ts_fn.hhmm(F.col("ts")).alias("hhmm"), "occupancy", "ingest_seq",
-    )
-    numbered = number_within(rows, ["site", "day", "zone"], ["ts", "ingest_seq", "occupancy"], "pos")
-    return numbered.select(
-        "site", "day", "hhmm", "zone", "occupancy", "ingest_seq",
-        F.col("pos").cast("int").alias("pos"),
-    )
+    """Each gym's curve per local date: HH:MM and occupancy in time order, per zone.
+
+    Repeated rows are counted first, so what a day's window orders is bounded
+    by the day's different readings; each is then repeated with its positions.
+    """
+    keys = ["site", "day", "zone", "ts", "ingest_seq", "occupancy"]
+    counted = readings.withColumn("day", F.to_date("ts")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("site", "day", "zone").orderBy("ts", "ingest_seq", "occupancy")
+    last = F.sum("_n").over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counted.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_n") + 1)
+    # In two steps, so that no list of positions grows with the number of copies.
+    step = F.lit(_POSITIONS_AT_ONCE)
+    blocks = placed.withColumn("_from", F.explode(F.sequence("_first", "_last", step)))
+    upper = F.least(F.col("_from") + step - 1, F.col("_last"))
+    return blocks.select(
+        "site", "day", ts_fn.hhmm(F.col("ts")).alias("hhmm"), "zone", "occupancy", "ingest_seq",
+        F.explode(F.sequence("_from", upper)).alias("pos"),
+    ).withColumn("pos", F.col("pos").cast("int"))
 
 
 def unpivot_series(zoned: DataFrame) -> DataFrame:

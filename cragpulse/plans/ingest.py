@@ -10,6 +10,7 @@ zone layout, and the weather of the gym's location for that run is attached.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators import extract as ex
 from cragpulse.operators.layouts import attach_layout
 from cragpulse.operators.weather import normalize_weather
+from cragpulse.sources.sinks import append_partitioned
 from cragpulse.sources.tables import TableSet
 
 INGEST_START = "07:00"
@@ -173,17 +175,20 @@ def merge_history(log: DataFrame, batch_rows: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, readings_path: str, quarantine_path: str,
-               start_utc=None, end_utc=None) -> DataFrame:
+               start_utc=None, end_utc=None, added: Sequence[ex.AddedExtractor] = (),
+               batch_id: str | None = None) -> DataFrame:
     """Entry point: ingest runs started in [start_utc, end_utc) and append the results.
 
     Readings are appended to a table partitioned by local date; unreadable
-    gyms of stored runs go to their own quarantine table. Returns the batch.
+    gyms of stored runs go to their own quarantine table. A batch is appended
+    once: its id is ``batch_id`` or, with both ends given, follows from them,
+    and a repeated call leaves the tables as they are. Returns the batch.
     """
-    from cragpulse.sources.sinks import append_partitioned
-
-    inputs = IngestInputs.from_tables(TableSet(spark, tables_dir), start_utc, end_utc)
+    inputs = IngestInputs.from_tables(TableSet(spark, tables_dir), start_utc, end_utc, added)
+    if batch_id is None and start_utc is not None and end_utc is not None:
+        batch_id = re.sub(r"\W", "", f"{start_utc}_{end_utc}")
     batch = ingest_batch(inputs)
-    append_partitioned(spark, batch, readings_path)
-    append_partitioned(spark, extraction_quarantine(inputs).withColumn("ts", F.col("slot_ts")), quarantine_path)
+    append_partitioned(spark, batch, readings_path, batch_id)
+    append_partitioned(spark, extraction_quarantine(inputs).withColumn("ts", F.col("slot_ts")), quarantine_path,
+                       batch_id)
     return batch
-

@@ -15,7 +15,7 @@ from cragpulse.functions import numbers
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators import repair as rp
 from cragpulse.operators.positions import number_in_order
-from cragpulse.operators.series import drop_incomplete_rows
+from cragpulse.operators.series import MEASURES, drop_incomplete_rows
 
 CSV_HEADER = ["current_time", "gym_name", "zone", "occupancy", "weather_temp", "weather_status"]
 AUDIT_COLUMNS = ["site", "zone", "ts", "occupancy", "weather_temp", "weather_status"]
@@ -24,12 +24,13 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def repaired(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame:
+def repaired(readings: DataFrame, grid: rp.Grid | None = None, with_queue: bool = False) -> DataFrame:
     """Filled, on-grid, complete rows without numbering."""
     grid = grid or rp.Grid()
-    slotted = rp.insert_missing_slots(readings, grid)
+    slotted = rp.insert_missing_slots(readings, grid, with_queue)
     filled = rp.fill_gaps(slotted)
-    return drop_incomplete_rows(rp.remove_off_grid(filled, grid))
+    measures = [*MEASURES, "waiting"] if with_queue else MEASURES
+    return drop_incomplete_rows(rp.remove_off_grid(filled, grid), measures)
 
 
 def repair_series(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame:
@@ -41,6 +42,13 @@ def repair_series(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame
     return numbered.select("site", "zone", "ts", "occupancy", "weather_temp", "weather_status", "rn")
 
 
+def repair_queue_length(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame:
+    """Repaired rows of gyms that report a queue, its length filled like occupancy and temperature."""
+    columns = ["site", "zone", "ts", "occupancy", "waiting", "weather_temp", "weather_status"]
+    rows = repaired(readings, grid, with_queue=True).select(*columns)
+    return number_in_order(rows, [F.col("ts").desc(), "site", "zone"], "rn").select(*columns, "rn")
+
+
 def repair_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row and null counts per column for the input and the repaired output."""
     def stage(df: DataFrame, name: str) -> DataFrame:
