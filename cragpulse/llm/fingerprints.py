@@ -83,6 +83,17 @@ class PrefixHashes:
         return low
 
 
+def _smallest(values: np.ndarray) -> np.ndarray:
+    """The ``KEPT`` smallest different values in order; sorts only as many as it needs."""
+    taken = 4 * KEPT
+    while taken < len(values):
+        found = np.unique(np.partition(values, taken)[:taken])
+        if len(found) >= KEPT:
+            return found[:KEPT]
+        taken *= 4  # many repeated spans
+    return np.unique(values)[:KEPT]
+
+
 def fingerprint_of(text: str) -> str:
     """The smallest hashes of all spans of ``SPAN`` characters (a shorter text is one span), in hexadecimal."""
     if not text:
@@ -90,7 +101,7 @@ def fingerprint_of(text: str) -> str:
     hashes = PrefixHashes(text)
     starts = np.arange(max(1, hashes.size - SPAN + 1))
     values = mixed(hashes.spans(starts, np.minimum(starts + SPAN, hashes.size))) >> np.uint64(32)
-    return np.unique(values)[:KEPT].astype(">u4").tobytes().hex()
+    return _smallest(values).astype(">u4").tobytes().hex()
 
 
 def likeness_of(one: str, other: str) -> float:
