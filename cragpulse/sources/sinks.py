@@ -11,7 +11,9 @@ batch (which recomputes the same rows) keeps it as its output.
 Table layout: ``<table>/batch=<id>/day=<date>/part-*.parquet``. A batch that
 replaces others (after compaction or a rebuild) lists them in a file of its own,
 so its one rename also retires them: readers see the old or the new table. The
-list stays, so that a replay of a retired batch isn't appended again.
+list stays, so that a replay of a retired batch isn't appended again. Retired
+folders stay too, for queries that still read them; ``retired_batches`` names
+those that may be deleted.
 """
 
 from __future__ import annotations
@@ -118,10 +120,9 @@ def read_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
 def replace_table(spark: SparkSession, rows: DataFrame, table_path: str) -> bool:
     """Replace all batches of a table by ``rows``, which may be read from it, partitioned by the date of ``ts``.
 
-    One rename makes the new batch count and the old ones not; the old files
-    are deleted afterwards. Without rows the table stays as it is and the
-    result is False. One job at a time may replace a table; batches appended
-    meanwhile stay.
+    One rename makes the new batch count and the old ones not. Without rows the
+    table stays as it is and the result is False. One job at a time may replace
+    a table; batches appended meanwhile stay.
     """
     live, replaced = _batches(spark, table_path)
     root = table_path.rstrip("/")
@@ -137,11 +138,20 @@ def replace_table(spark: SparkSession, rows: DataFrame, table_path: str) -> bool
     final = f"{root}/{_REPLACING}{uuid.uuid4().hex}"
     if not fs.rename(hpath, _hpath(spark, final)):
         raise IOError(f"could not commit batch folder {final}")
-    for name in live:
-        fs.delete(_hpath(spark, f"{root}/{name}"), True)
     return True
 
 
+def retired_batches(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of replaced batches: no new query reads them, so they can be deleted once running ones have ended.
+
+    A folder that itself replaced others keeps the list of them in its successor.
+    """
+    fs, _ = _fs(spark, table_path)
+    _, replaced = _batches(spark, table_path)
+    folders = [f"{table_path.rstrip('/')}/{name}" for name in sorted(replaced - {""})]
+    return [f for f in folders if fs.exists(_hpath(spark, f))]
+
+
 def compact_table(spark: SparkSession, table_path: str, rows_per_file: int = 5_000_000) -> None:
     """Merge the files that appended batches leave for each local date, changing no row.
 

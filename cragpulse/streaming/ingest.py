@@ -6,7 +6,7 @@ and after rows of later runs, so readings are not emitted row by row.
 Instead each micro-batch, in ``foreachBatch``:
 
 1. lands its raw rows in a landed table under ``batch=<id>`` (partitioned by
-   the UTC date the run started);
+   the UTC date the run started), which is the only time the stream is read;
 2. recomputes the batch ingest for every run the micro-batch touched, from
    everything landed so far for those runs (partition pruning on the run
    dates keeps this to the affected days);
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from cragpulse.operators.series import latest_reading
 from cragpulse.plans.ingest import READING_COLUMNS, IngestInputs, ingest_batch
-from cragpulse.sources.sinks import append_partitioned, batch_exists, latest_batch_path, read_partitioned
+from cragpulse.sources.sinks import append_partitioned, batch_exists, batch_folder, latest_batch_path, read_partitioned
 from cragpulse.sources.tables import PAYLOADS_SCHEMA, WEATHER_OBS_SCHEMA, TableSet
 
 READINGS_SCHEMA = T.StructType([
@@ -45,15 +45,17 @@ READINGS_SCHEMA = T.StructType([
 ])
 
 
+#: Files of each stream that one micro-batch takes, so that a first start over a long history is done in steps.
+FILES_PER_BATCH = 500
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet file stream over a folder, or over one file given by its path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -84,8 +86,7 @@ class StreamingIngest:
         self.payloads_path = payloads_path or tables.path("payloads")
         self.weather_path = weather_path or tables.path("weather_obs")
         self.work_dir = work_dir.rstrip("/")
-        self.landed_payloads = f"{self.work_dir}/landed/payloads"
-        self.landed_weather = f"{self.work_dir}/landed/weather"
+        self.landed = f"{self.work_dir}/landed"
         self.readings = f"{self.work_dir}/readings"
         self.covered = f"{self.work_dir}/covered_runs"
         self.board = f"{self.work_dir}/live_board"
@@ -95,30 +96,18 @@ class StreamingIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"{batch_id:012d}"
-        batch = batch.persist()
-        try:
-            payloads = batch.filter(F.col("kind") == "payload").select("run_day", "p.*")
-            weather = batch.filter(F.col("kind") == "weather").select("run_day", "w.*")
-            append_partitioned(self.spark, payloads, self.landed_payloads, bid, day_col="run_day")
-            append_partitioned(self.spark, weather, self.landed_weather, bid, day_col="run_day")
-            touched = batch.select("run_id", "run_day").distinct()
-            self._recompute(touched, bid)
-        finally:
-            batch.unpersist()
-
-    def _landed(self, path: str, schema: T.StructType, days: list) -> DataFrame:
-        if not batch_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        rows = read_partitioned(self.spark, path)
-        return rows.filter(F.col("day").isin(days)).select(*[f.name for f in schema.fields])
+        if append_partitioned(self.spark, batch, self.landed, bid, day_col="run_day"):
+            landed = self.spark.read.parquet(batch_folder(self.landed, bid))
+            self._recompute(landed.select("run_id", "day").distinct(), bid)
 
     def _recompute(self, touched: DataFrame, bid: str) -> None:
         if batch_exists(self.spark, self.covered, bid):
             return
-        days = [r["run_day"] for r in touched.select("run_day").distinct().collect()]
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
         runs = touched.select("run_id").distinct()
-        payloads = self._landed(self.landed_payloads, PAYLOADS_SCHEMA, days).join(runs, "run_id", "left_semi")
-        weather = self._landed(self.landed_weather, WEATHER_OBS_SCHEMA, days).join(runs, "run_id", "left_semi")
+        rows = read_partitioned(self.spark, self.landed).filter(F.col("day").isin(days)).join(runs, "run_id", "left_semi")
+        payloads = rows.filter(F.col("kind") == "payload").select("p.*")
+        weather = rows.filter(F.col("kind") == "weather").select("w.*")
         inputs = IngestInputs(payloads, weather, self.tables.gyms(), self.tables.routes(),
                               self.tables.zone_layouts())
         readings = ingest_batch(inputs).persist()
@@ -174,7 +163,7 @@ class StreamingIngest:
 
     # -- running the stream ------------------------------------------------------------
 
-    def start(self, max_files_per_trigger: int | None = None, processing_time: str | None = None):
+    def start(self, max_files_per_trigger: int = FILES_PER_BATCH, processing_time: str | None = None):
         payloads = file_stream(self.spark, self.payloads_path, PAYLOADS_SCHEMA, max_files_per_trigger)
         weather = file_stream(self.spark, self.weather_path, WEATHER_OBS_SCHEMA, max_files_per_trigger)
         writer = tagged_union(payloads, weather).writeStream.foreachBatch(self.process).option(
@@ -187,7 +176,7 @@ class StreamingIngest:
 
 
 def run_ingest_stream(spark: SparkSession, tables_dir: str, work_dir: str,
-                      max_files_per_trigger: int | None = None) -> StreamingIngest:
+                      max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingIngest:
     """Process everything landed so far (restartable from ``work_dir``) and stop."""
     ingest = StreamingIngest(spark, TableSet(spark, tables_dir), work_dir)
     query = ingest.start(max_files_per_trigger)

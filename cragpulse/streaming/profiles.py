@@ -17,7 +17,7 @@ from cragpulse.operators.profiles import exact_mean, profile_partials
 from cragpulse.sources.history import load_history
 from cragpulse.sources.sinks import append_partitioned, latest_batch_path
 from cragpulse.sources.tables import OCCUPANCY_LOG_SCHEMA, TableSet
-from cragpulse.streaming.ingest import file_stream
+from cragpulse.streaming.ingest import FILES_PER_BATCH, file_stream
 
 
 class StreamingProfile:
@@ -32,7 +32,7 @@ class StreamingProfile:
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         append_partitioned(self.spark, batch, self.snapshots, f"{batch_id:012d}", ts_col=None)
 
-    def start(self, max_files_per_trigger: int | None = None):
+    def start(self, max_files_per_trigger: int = FILES_PER_BATCH):
         log = file_stream(self.spark, self.log_path, OCCUPANCY_LOG_SCHEMA, max_files_per_trigger)
         partials = profile_partials(load_history(log, self.tables.zone_layouts()))
         return (
@@ -57,7 +57,7 @@ class StreamingProfile:
 
 
 def run_profile_stream(spark: SparkSession, tables_dir: str, work_dir: str,
-                       max_files_per_trigger: int | None = None) -> StreamingProfile:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingProfile:
     """Fold every history row landed so far into the profile, then stop."""
     job = StreamingProfile(spark, TableSet(spark, tables_dir), work_dir)
     job.start(max_files_per_trigger).awaitTermination()

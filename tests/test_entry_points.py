@@ -1,6 +1,5 @@
 """Jobs that write tables: repeated calls, compaction, one gym's arguments, added extractors."""
 
-import glob
 import os
 from datetime import datetime
 
@@ -13,7 +12,13 @@ from cragpulse.operators.extract import AddedExtractor, gym_runs
 from cragpulse.plans.backfill import COLUMNS, run_backfill
 from cragpulse.plans.ingest import IngestInputs, run_ingest
 from cragpulse.plans.repair import read_repaired_csv, run_repair
-from cragpulse.sources.sinks import append_partitioned, batch_exists, compact_table, read_partitioned
+from cragpulse.sources.sinks import (
+    append_partitioned,
+    batch_exists,
+    compact_table,
+    read_partitioned,
+    retired_batches,
+)
 from cragpulse.sources.tables import TableSet
 
 TABLES = data_dir("sf0.001")
@@ -35,8 +40,9 @@ def test_repair_writes_what_it_returns(spark, workdir):
         run_repair(spark, TABLES, f"{workdir}/other", step=7)
 
 
-def _files(path, day):
-    return len(glob.glob(os.path.join(path, "batch=*", f"day={day}", "*.parquet")))
+def _files(spark, path, day):
+    rows = read_partitioned(spark, path).filter(F.col("day") == day)
+    return rows.select("_metadata.file_path").distinct().count()
 
 
 def test_compaction_keeps_rows_and_later_appends(spark, workdir):
@@ -47,11 +53,15 @@ def test_compaction_keeps_rows_and_later_appends(spark, workdir):
                                  "ts timestamp_ntz, site string")
     for batch in ("1", "2", "3"):
         append_partitioned(spark, rows.repartition(2), path, batch)
-    before, files = spark_rows(read_partitioned(spark, path).select("ts", "site")), _files(path, "2024-04-01")
+    before, files = spark_rows(read_partitioned(spark, path).select("ts", "site")), _files(spark, path, "2024-04-01")
     for _ in range(2):
         compact_table(spark, path)
         assert spark_rows(read_partitioned(spark, path).select("ts", "site")) == before
-        assert _files(path, "2024-04-01") == 1 < files
+        assert _files(spark, path, "2024-04-01") == 1 < files
+    # Replaced files stay for queries that still read them, and are named for removal.
+    retired = retired_batches(spark, path)
+    assert {"batch=b1", "batch=b2", "batch=b3"} < {os.path.basename(f) for f in retired}
+    assert len(retired) == 4 and all(os.path.isdir(f) for f in retired)
     append_partitioned(spark, rows, path, "2")   # a replay of a batch that compaction replaced
     assert read_partitioned(spark, path).count() == 12
     append_partitioned(spark, rows, path, "4")
