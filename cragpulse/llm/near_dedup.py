@@ -34,6 +34,9 @@ BANDS, ROWS = 48, 5
 #: Classes around a centre are compared in blocks of about so many.
 BLOCK = 1024
 
+#: Copies of one text are dealt over so many keys wherever they must be joined.
+SALTS = 256
+
 #: How far below the wanted similarity the share of equal minima may lie before a pair is ruled out;
 #: four standard deviations of the estimate at 0.75.
 MARGIN = 0.12
@@ -136,7 +139,7 @@ def group_near_copies(
     signed = spark.read.parquet(path)
 
     classes = signed.where("_id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(F.min("_id").alias("first"))
-    firsts = signed.join(classes, "digest").where(F.col("_id") == F.col("first"))
+    firsts = signed.join(classes.withColumnRenamed("first", "_id"), ["digest", "_id"])
     banded = firsts.select("_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("_id").alias("centre"), F.max("_id").alias("last")).where("centre < last")
     around = banded.join(buckets, "band").select("centre", "_id").distinct()
@@ -170,8 +173,15 @@ def group_near_copies(
     named = classes.join(roots, classes["first"] == roots["u"], "left").select(
         "digest", F.coalesce("v", "first").alias("component_id")
     )
-    found = signed.select("_id", "n_shingles", F.when(F.col("_id").isNotNull(), F.col("digest")).alias("digest"))
-    return found.join(named, "digest", "left").select(
+    found = signed.select(
+        "_id",
+        "n_shingles",
+        F.when(F.col("_id").isNotNull(), F.col("digest")).alias("digest"),
+        F.pmod(F.xxhash64("_id"), F.lit(SALTS)).alias("salt"),
+    )
+    # A text may have any number of copies: only one row for each salt meets its class.
+    salted = found.select("digest", "salt").distinct().join(named, "digest")
+    return found.join(salted, ["digest", "salt"], "left").select(
         F.col("_id").alias(id_col),
         "n_shingles",
         F.coalesce("component_id", "_id").alias("component_id"),
