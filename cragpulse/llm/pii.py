@@ -149,17 +149,19 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def find_spans(text: str | None) -> list[Span]:
-    """All spans, by kind and start. Disguised finds are added where they touch no plain one of their kind."""
+    """All spans, by kind and start. Disguised finds are added where they reach beyond the others of their kind."""
     if not text:
         return []
-    found, disguised = [Span(*s, True) for s in plain_spans(text)], disguised_spans(text)
+    found = [Span(*s, True) for s in plain_spans(text)]
+    disguised = sorted(disguised_spans(text), key=lambda s: (s[1], -s[2]))
     for kind in KINDS:
-        plain = sorted((s.start, s.end) for s in found if s.kind == kind)
+        plain, reached = sorted((s.start, s.end) for s in found if s.kind == kind), 0
         for _, start, end in (s for s in disguised if s[0] == kind):
-            # The last plain span that begins before this one ends is the only one that can reach into it.
-            k = bisect_right(plain, (end - 1, len(text))) - 1
-            if k < 0 or plain[k][1] <= start:
+            # The last plain span that begins no later than this one is the only one that can hold it.
+            k = bisect_right(plain, (start, len(text))) - 1
+            if end > reached and (k < 0 or plain[k][1] < end):
                 found.append(Span(kind, start, end, False))
+                reached = end
     return sorted(found, key=lambda s: (KINDS.index(s.kind), s.start))
 
 
