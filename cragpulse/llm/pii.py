@@ -95,10 +95,42 @@ _WORD = "(?:" + "|".join(SPELLED) + ")"
 _SPELLED_RUN = re.compile(rf"(?<![a-z])(?:plus[ -]+)?(?:{_WORD}[ ,-]+){{7,}}{_WORD}(?![a-z])")
 _SPELLED_PART = re.compile(rf"plus|{_WORD}|[ ,-]+")
 
-_SPOKEN_HOST = re.compile(
-    r"( +at +| *[\[({] *at *[\])}] *|@)[a-z0-9-]+((?: +dot +| *[\[({] *dot *[\])}] *|\.)[a-z0-9-]+)+(?![a-z0-9])"
-)
-_SPOKEN_DOT = re.compile(r" +dot +| *[\[({] *dot *[\])}] *")
+# Each begins at the first space of a run, so that long runs are read once.
+_BRACKETED = r"(?<! ) *+[\[({{] *+{} *+[\])}}] *+"
+_DOT = rf"(?:(?<! ) ++dot ++|{_BRACKETED.format('dot')})"
+_BRACKETED_AT = re.compile(_BRACKETED.format("at"))
+_SPOKEN_HOST = re.compile(rf"((?<! ) ++at ++|{_BRACKETED.format('at')}|@)[a-z0-9-]++(?:(?:{_DOT}|\.)[a-z0-9-]++)++")
+_SPOKEN_DOT = re.compile(_DOT)
+
+
+def _local_dots(text: str, dots: dict[int, int], free: int, at: int) -> list[tuple[int, int]]:
+    """Spelled dots in the name that ends at ``at`` and begins at ``free`` or later; ``dots`` has starts by end."""
+    found, start = [], at
+    while True:
+        end = start
+        while start > free and text[start - 1] in _LOCAL:
+            start -= 1
+        dot = dots.get(start, -1)
+        if start == end or dot <= free or text[dot - 1] not in _LOCAL:
+            return found
+        found.append((dot, start))
+        start = dot
+
+
+def _address_rewrites(text: str) -> Iterator[tuple[int, int, str]]:
+    """What stands for "@" and "." in addresses. A bare "at" counts only beside a dot that is spelled out."""
+    dots = {m.end(): m.start() for m in _SPOKEN_DOT.finditer(text)} if "dot" in text else {}
+    if not dots and not _BRACKETED_AT.search(text):
+        return
+    free = 0
+    for m in _SPOKEN_HOST.finditer(text):
+        local = _local_dots(text, dots, free, m.start())
+        host = [d.span() for d in _SPOKEN_DOT.finditer(text, m.end(1), m.end())] if dots else []
+        # "the dot product at example.com" is no address, but brackets leave no doubt.
+        if host or m[1].strip(" ") != "at" or any(text[a:b].strip(" ") != "dot" for a, b in local):
+            yield *m.span(1), "@"
+            yield from ((*dot, ".") for dot in (*local, *host))
+        free = m.end()
 
 
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
@@ -106,12 +138,7 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     lower = text.lower()
     if len(lower) != len(text):  # some letters grow
         lower = text.translate(_ASCII_LOWER)
-    found = []
-    if "dot" in lower:
-        for m in _SPOKEN_HOST.finditer(lower):
-            dots = [(*d.span(), ".") for d in _SPOKEN_DOT.finditer(lower, m.end(1), m.end())]
-            if dots:
-                found += [(*m.span(1), "@"), *dots]
+    found = list(_address_rewrites(lower))
     for m in _SPELLED_RUN.finditer(lower):
         for part in _SPELLED_PART.finditer(lower, *m.span()):
             found.append((*part.span(), "+" if part[0] == "plus" else SPELLED.get(part[0], "")))
