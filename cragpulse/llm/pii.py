@@ -102,6 +102,10 @@ _BRACKETED_AT = re.compile(_BRACKETED.format("at"))
 _SPOKEN_HOST = re.compile(rf"((?<! ) ++at ++|{_BRACKETED.format('at')}|@)[a-z0-9-]++(?:(?:{_DOT}|\.)[a-z0-9-]++)++")
 _SPOKEN_DOT = re.compile(_DOT)
 
+_NUMBER = rf"(?:[0-9]++|{_WORD}(?![a-z0-9]))"
+_MIXED_RUN = re.compile(rf"(?<![a-z0-9])(?:\+|plus[ -]++)?{_NUMBER}(?:(?:{_DOT}|[ ,().-]++){_NUMBER})++")
+_MIXED_PART = re.compile(rf"(?P<word>plus[ -]++|{_WORD})|(?P<digits>\+?[0-9]++)|(?P<dot>{_DOT})|[ ,().-]++")
+
 
 def _local_dots(text: str, dots: dict[int, int], free: int, at: int) -> list[tuple[int, int]]:
     """Spelled dots in the name that ends at ``at`` and begins at ``free`` or later; ``dots`` has starts by end."""
@@ -133,11 +137,32 @@ def _address_rewrites(text: str) -> Iterator[tuple[int, int, str]]:
         free = m.end()
 
 
-def _rewrites(text: str) -> list[tuple[int, int, str]]:
-    """Disjoint source ranges, in order, with what each stands for."""
+def _number_rewrites(run: str) -> list[tuple[int, int, str]]:
+    """What the number words and spelled dots of a run stand for; none if it has only digits.
+
+    Words that follow each other make one number. A gap between a word and
+    digits becomes a single space, and one between digits stays.
+    """
+    found, parts = [], list(_MIXED_PART.finditer(run))
+    for k, part in enumerate(parts):
+        if part["word"]:
+            found.append((*part.span(), SPELLED.get(part[0], "+")))
+        elif part["dot"]:
+            found.append((*part.span(), "."))
+        elif not part["digits"] and "." not in part[0]:
+            words = bool(parts[k - 1]["word"]) + bool(parts[k + 1]["word"])
+            if words:
+                found.append((*part.span(), "" if words == 2 else " "))
+    return found
+
+
+def _lowered(text: str) -> str:
     lower = text.lower()
-    if len(lower) != len(text):  # some letters grow
-        lower = text.translate(_ASCII_LOWER)
+    return lower if len(lower) == len(text) else text.translate(_ASCII_LOWER)  # some letters grow
+
+
+def _rewrites(lower: str) -> list[tuple[int, int, str]]:
+    """Disjoint source ranges, in order, with what each stands for."""
     found = list(_address_rewrites(lower))
     for m in _SPELLED_RUN.finditer(lower):
         for part in _SPELLED_PART.finditer(lower, *m.span()):
@@ -145,16 +170,12 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def disguised_spans(text: str) -> list[tuple[str, int, int]]:
-    """Identifiers that show once disguises are undone, as source characters."""
-    plain = text.translate(LOOKALIKES) if _FOREIGN.search(text) else text
-    rewrites = _rewrites(plain)
-    if not rewrites and plain == text:
-        return []
+def _rewritten_spans(text: str, rewrites: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
+    """Identifiers in the text after the rewrites, as characters of the text before."""
     # Each stretch of the normalised text, with where it starts there and in the source.
     parts, out_at, source_at, length, done = [], [], [], 0, 0
-    for start, end, new in [*rewrites, (len(plain), len(plain), "")]:
-        for piece, source in ((plain[done:start], done), (new, start)):
+    for start, end, new in [*rewrites, (len(text), len(text), "")]:
+        for piece, source in ((text[done:start], done), (new, start)):
             if piece:
                 parts.append(piece)
                 out_at.append(length)
@@ -175,6 +196,19 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, source(a), source_end(b - 1)) for kind, a, b in plain_spans("".join(parts))]
 
 
+def disguised_spans(text: str) -> list[tuple[str, int, int]]:
+    """Identifiers that show once disguises are undone, as source characters."""
+    plain = text.translate(LOOKALIKES) if _FOREIGN.search(text) else text
+    lower = _lowered(plain)
+    rewrites = _rewrites(lower)
+    found = _rewritten_spans(plain, rewrites) if rewrites or plain != text else []
+    # Runs that mix words and digits are read on their own: digits beside a number in words may not belong to it.
+    for m in _MIXED_RUN.finditer(lower):
+        if m.end() - m.start() >= 7 and (numbers := _number_rewrites(m[0])):
+            found += [(kind, m.start() + a, m.start() + b) for kind, a, b in _rewritten_spans(m[0], numbers)]
+    return found
+
+
 def find_spans(text: str | None) -> list[Span]:
     """All spans, by kind and start. Disguised finds are added where they reach beyond the others of their kind."""
     if not text:
