@@ -11,7 +11,8 @@
 4. Alternating large-star and small-star steps join the stars to components.
 
 With 48 bands of 5 minima, a pair at similarity 0.75 shares no band once in
-some 440,000 cases; more similar pairs are missed more rarely still.
+some 440,000 cases. The comparison by minima rules out far fewer: together they
+miss one such pair in some 420,000, and more similar pairs more rarely still.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ BLOCK = 1024
 SALTS = 256
 
 #: How far below the wanted similarity the share of equal minima may lie before a pair is ruled out;
-#: four standard deviations of the estimate at 0.75.
-MARGIN = 0.12
+#: five standard deviations of the estimate at 0.75, so that this loses less than the bands do.
+MARGIN = 0.15
 
 _DRAWN = np.random.default_rng(77003).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
