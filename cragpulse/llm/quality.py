@@ -21,7 +21,7 @@ from cragpulse.llm.text_bytes import SPACE, RunHasher, byte_groups, mixed, raw_b
 #: Hash buckets of the n-gram models; bounds what is broadcast.
 BUCKETS = 1 << 16
 
-#: Most rows of the target sample; bounds what is broadcast.
+#: Most good documents that the target model is drawn from; bounds what is broadcast.
 TARGET_ROWS = 20_000
 
 #: Occurrences that both models are given in each bucket, so that rare n-grams say little.
@@ -114,26 +114,28 @@ def resample(
     rows with the largest draws are selected; k is the number of rows that it
     takes to include ``keep_share`` of good documents, so a table with more
     good text gives a larger sample. Up to ``TARGET_ROWS`` good documents are
-    taken by hash of the id: half make the target model, and k is judged on
-    the other half, which the model hasn't seen. The raw model counts every
-    document.
+    taken by hash of the id and half of them make the target model; k is judged
+    on all other good documents, which the model hasn't seen. The raw model
+    counts every document.
 
     Null and empty texts have no n-gram and weigh like average text (0).
     Without any good document every row is selected with weight 0. Repeated
     rows get the same draw; null ids share one draw of noise.
     """
     good = labels.where("quality = 1").select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    target = good.orderBy(F.xxhash64(id_col), id_col).limit(TARGET_ROWS)
-    ids = [row[0] for row in target.collect()]
-    fitted, judged = (docs.sparkSession.createDataFrame([(i,) for i in part], good.schema) for part in (ids[::2], ids[1::2] or ids))
+    ids = [row[0] for row in good.orderBy(F.xxhash64(id_col), id_col).limit(TARGET_ROWS).collect()]
+    fitted = docs.sparkSession.createDataFrame([(i,) for i in ids[::2]], good.schema)
+    judged = good.join(F.broadcast(fitted), id_col, "left_anti") if len(ids) > 1 else good
     model = ImportanceModel.fit(docs, fitted, id_col, text_col)
 
     def weighed(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("log_weight", model.log_weight(F.col(text_col)))
         return rows.withColumn("draw", F.col("log_weight") + _draws(F.col(id_col)))
 
-    known = weighed(docs.select(id_col, text_col).join(F.broadcast(judged), id_col)).select("draw").collect()
-    least = float(np.quantile([row[0] for row in known], 1 - keep_share)) if known else float("-inf")
+    # Weighed before the join, so that no text is shuffled however many labels there are.
+    known = weighed(docs.select(id_col, text_col)).select(id_col, "draw").join(judged, id_col)
+    least = known.agg(F.percentile_approx("draw", 1 - keep_share, 100_000)).first()[0]
+    least = float("-inf") if least is None else least
     return weighed(docs).withColumn("selected", F.col("draw") >= least)
 
 
