@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from cragpulse.llm import (
     exact_dedup,
+    filter_audit,
     language,
     near_dedup,
     packing,
     pii,
     quality,
+    quality_rules,
     secret_scan,
     sentence_pieces,
     token_counts,
+    vector_codes,
 )
 from cragpulse.session import scratch_path
 
@@ -115,3 +118,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order of the filters."""
+    return filter_audit.audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, with the error that they make per vector and label."""
+    return vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return quality_rules.judge(_table(spark, tables_dir, "documents"))
