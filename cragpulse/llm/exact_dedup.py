@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cragpulse.llm.hot_keys import join_found
+
 #: Tasks that share a group's first merge.
 SALTS = 64
 
@@ -47,7 +49,7 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # The text itself need not travel again: a second hash tells apart texts that share a digest.
     groups = groups.select("_digest", F.xxhash64("_text").alias("_check"), "keep_id", "group_size")
     members = rows.select("_id", "_digest", F.xxhash64("_text").alias("_check"))
-    return members.join(groups, ["_digest", "_check"]).select(
+    return join_found(members, groups, ["_digest", "_check"], F.col("_id")).select(
         F.col("_id").alias(id_col),
         "keep_id",
         "group_size",
@@ -64,19 +66,23 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     names = docs.columns
     rest = [F.col(f"`{c}`") for c in names if c != text_col]
-    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(*rest))
-    row = F.struct(order.alias("order"), F.struct(*rest).alias("rest"))
+    # Maps can neither be hashed nor ordered, so their text stands in for them.
+    hashed = [F.to_json(F.struct(c)) if "map<" in docs.schema[n].dataType.simpleString() else c
+              for n, c in zip([n for n in names if n != text_col], rest)]
+    order = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), F.xxhash64(*hashed).alias("hash"))
     digest = F.sha2(normalised(F.col(text_col)), 256)
     salted = (
-        docs.select(digest.alias("_digest"), _salt().alias("_salt"), F.col(text_col).alias("_text"), row.alias("_row"))
+        docs.select(
+            digest.alias("_digest"), _salt().alias("_salt"), F.col(text_col).alias("_text"), order.alias("_order"), F.struct(*rest).alias("_rest")
+        )
         .groupBy("_digest", "_salt", "_text")
-        .agg(F.min("_row").alias("_row"))
+        .agg(F.min_by("_rest", "_order").alias("_rest"), F.min("_order").alias("_order"))
     )
-    whole = F.struct(F.col("_row.order").alias("order"), F.col("_text").alias("text"), F.col("_row.rest").alias("rest"))
+    whole = F.struct(F.col("_text").alias("text"), F.col("_rest").alias("rest"))
     winners = (
         salted.repartition("_digest")
         .groupBy("_digest", normalised(F.col("_text")).alias("_normal"))
-        .agg(F.min(whole).alias("_row"))
+        .agg(F.min_by(whole, F.struct("_order", "_text")).alias("_row"))
     )
     return winners.select(
         *(F.col("_row.text" if c == text_col else f"_row.rest.`{c}`").alias(c) for c in names)

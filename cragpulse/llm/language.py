@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,17 @@ from pyspark.sql import functions as F
 
 from cragpulse.llm.text_bytes import RunHasher, byte_groups, raw_bytes, runs, texts_of
 
-#: Most labelled texts of each language that the model is fitted on.
+#: The model is fitted on passages of up to so many labelled texts of each language,
 TEXTS_PER_LANGUAGE = 150
 
-#: Languages with the most labelled texts; bounds the model.
-LANGUAGES = 200
+#: on this many of those passages at most,
+PASSAGES_PER_LANGUAGE = 300
+
+#: each of so many characters.
+PASSAGE_CHARS = 4000
+
+#: Words times languages that are worked on at once.
+CELLS = 1 << 22
 
 #: Hash buckets of the features.
 BUCKETS = 1 << 16
@@ -137,6 +144,7 @@ class LanguageModel:
         from which the moves can be learned.
         """
         languages = sorted(set(labels))
+        place_of = {name: k for k, name in enumerate(languages)}
         order = np.random.default_rng(5).permutation(len(texts))
         joined, known = [], []
         hasher = RunHasher()
@@ -145,24 +153,34 @@ class LanguageModel:
             joined.append(" ".join(texts[i] for i in two))
             for i in two:
                 words = WordFeatures(pa.array([texts[i]], pa.large_string()), hasher)
-                known.append(np.full(len(words.starts), languages.index(labels[i])))
+                known.append(np.full(len(words.starts), place_of[labels[i]]))
         weights, moves = np.zeros((BUCKETS, len(languages))), np.zeros((len(languages),) * 2)
         truth = np.concatenate(known) if known else np.zeros(0, np.int64)
         if len(languages) < 2 or not len(truth):
             return cls(languages, weights, moves)
-        features = WordFeatures(pa.array(joined, pa.large_string()), hasher)
-        wanted = np.eye(len(languages))[truth]
-        row, place = chains(features.firsts)
-        same = row[1:] == row[:-1]
-        seen = np.zeros_like(moves)
-        np.add.at(seen, (truth[:-1][same], truth[1:][same]), 1.0)
+        seen, groups = np.zeros_like(moves), []
+        # Texts are gone through in groups, so that memory doesn't grow with words times languages.
+        sizes = np.cumsum([0, *(len(a) + len(b) for a, b in zip_longest(known[::2], known[1::2], fillvalue=()))])
+        place = sizes[:-1] * len(languages) // CELLS
+        for k in np.unique(place):
+            chosen = np.flatnonzero(place == k)
+            features = WordFeatures(pa.array(joined[chosen[0] : chosen[-1] + 1], pa.large_string()), hasher)
+            own = truth[sizes[chosen[0]] : sizes[chosen[-1] + 1]]
+            row, _ = chains(features.firsts)
+            same = row[1:] == row[:-1]
+            np.add.at(seen, (own[:-1][same], own[1:][same]), 1.0)
+            groups.append((features, own))
         past, past_moves = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
         for _ in range(rounds):
-            chance, expected = cls(languages, weights, moves)._chances(features)
-            step = features.gradient(wanted - chance) / len(truth) - 1e-6 * weights
+            step, turn = -1e-6 * weights, seen / len(truth)
+            for features, own in groups:
+                errors, expected = cls(languages, weights, moves)._chances(features)
+                errors *= -1
+                errors[np.arange(len(own)), own] += 1
+                step += features.gradient(errors) / len(truth)
+                turn -= expected / len(truth)
             past += step**2
             weights = weights + rate * step / np.sqrt(past)
-            turn = (seen - expected) / len(truth)
             past_moves += turn**2
             moves = moves + rate * turn / np.sqrt(past_moves)
         return cls(languages, weights, moves)
@@ -190,7 +208,7 @@ class LanguageModel:
         """Language of each text and its mean probability over the words."""
         found, sure = [], []
         hasher = RunHasher()
-        for _, group in byte_groups(texts, 1 << 20):
+        for _, group in byte_groups(texts, max(1 << 12, min(1 << 20, 4 * CELLS // max(1, len(self.languages))))):
             features = WordFeatures(group, hasher)
             total = np.zeros((len(features.starts) + 1, len(self.languages)))
             np.cumsum(self._chances(features)[0], axis=0, out=total[1:])
@@ -203,21 +221,25 @@ class LanguageModel:
 
 
 def fit_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """A model of the labelled rows of ``docs``.
+    """A model of every language that labelled rows of ``docs`` have.
 
-    It is fitted on up to ``TEXTS_PER_LANGUAGE`` whole texts, taken by hash of
-    the id, of each of the ``LANGUAGES`` most frequent languages. Rows without
-    a language or an id are left out.
+    It is fitted on passages of labelled texts, taken by hash and bounded for
+    each language by the constants above. Rows without a language, an id or a
+    text are left out.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    common = labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(LANGUAGES)
-    ranked = labelled.join(F.broadcast(common), lang_col).select(
-        F.col(id_col), F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)).alias("_rank")
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    labelled = labelled.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
+    by_hash = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
+    chosen = labelled.select("_id", "_lang", F.row_number().over(by_hash).alias("_rank"))
+    chosen = chosen.where(F.col("_rank") <= TEXTS_PER_LANGUAGE).select("_id", "_lang").distinct()
+    starts = F.sequence(F.lit(0), F.length("_text"), F.lit(PASSAGE_CHARS))
+    passages = labelled.join(chosen, ["_id", "_lang"]).select("_id", "_lang", "_text", F.explode(starts).alias("_start")).select(
+        "_id", "_lang", "_start", F.substr("_text", F.col("_start") + 1, F.lit(PASSAGE_CHARS)).alias("_passage")
     )
-    chosen = ranked.where(F.col("_rank") <= TEXTS_PER_LANGUAGE).select(id_col).distinct()
-    rows = labelled.join(F.broadcast(chosen), id_col).select(id_col, text_col, lang_col).collect()
-    rows = sorted(rows, key=lambda r: (r[0], r[2], r[1] or ""))
-    return LanguageModel.fit([r[1] or "" for r in rows], [r[2] for r in rows])
+    by_place = Window.partitionBy("_lang").orderBy(F.xxhash64("_id", "_start"), "_id", "_start", "_passage")
+    ranked = passages.withColumn("_rank", F.row_number().over(by_place)).where(F.col("_rank") <= PASSAGES_PER_LANGUAGE)
+    rows = sorted(map(tuple, ranked.select("_id", "_start", "_lang", "_passage").collect()))
+    return LanguageModel.fit([r[3] for r in rows], [r[2] for r in rows])
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cragpulse.llm.hot_keys import join_found
+
 FINDINGS = "array<struct<kind:string,rule:string,start:int,end:int>>"
 _LEDGER = f"blob string, rules array<string>, findings {FINDINGS}"
 
@@ -40,7 +42,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++"),
 )
 
 
@@ -99,8 +101,5 @@ def scan_files(
         F.array_sort(F.transform(current, lambda f: F.struct(f["start"].alias("start"), rank[f["rule"]].alias("rank"), f["end"].alias("end"), f["kind"].alias("kind")))),
         lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")),
     )
-    return (
-        files.select(*paths, F.sha2(content, 256).alias("blob"))
-        .join(found, "blob")
-        .select(*paths, "blob", ordered.alias("findings"))
-    )
+    addressed = files.select(*paths, F.sha2(content, 256).alias("blob"))
+    return join_found(addressed, found, ["blob"], F.struct(*paths)).select(*paths, "blob", ordered.alias("findings"))

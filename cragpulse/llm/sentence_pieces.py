@@ -9,8 +9,10 @@ them meet in one boundary, everything before it is final and is given out.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,20 @@ from cragpulse.llm.tokenizing import PieceMemo, distinct_pieces
 SPACE_MARK = "▁"
 
 
+_ONE = (1,)
+
+
+class Remembered(dict):
+    """A mapping that works out each value when it is first asked for."""
+
+    def __init__(self, compute: Callable[[Any], Any]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Any) -> Any:
+        self[key] = value = self._compute(key)
+        return value
+
+
 class PieceModel:
     """Vocabulary of a byte-pair SentencePiece model with byte fallback."""
 
@@ -39,51 +55,59 @@ class PieceModel:
         self.ids = {name: i for i, name in enumerate(self.names) if i not in self.bytes and i not in special}
         self._scores = {name: model.get_score(i) for name, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self._apart: dict[tuple[str, str], bool] = {}
-        self._whole: dict[str, bool] = {}
+        sizes: dict[str, set[int]] = {}
+        for name in self.ids:
+            if len(name) > 1:
+                sizes.setdefault(name[-2:], set()).add(len(name))
+        #: Lengths of the pieces that end in two given characters, longest first, and the last character alone.
+        self._sizes = {end: (*sorted(found, reverse=True), 1) for end, found in sizes.items()}
+        self._raw = [
+            bytes([self.bytes[i]]) if i in self.bytes else name.replace(SPACE_MARK, " ").encode()
+            for i, name in enumerate(self.names)
+        ]
+        self.usable: dict[str, bool] = Remembered(self._usable)
+        self.apart: dict[tuple[str | None, str], bool] = Remembered(self._left_apart)
 
     def _merged(self, text: str) -> list[str]:
         """The pieces that merging the best-scored neighbours first ends with; for short strings."""
-        parts = list(text)
+        parts, score_of = list(text), self._scores.get
         while True:
-            scored = [(self._scores.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
-            best = max(scored, default=(-np.inf, 0))
-            if best[0] == -np.inf:
+            best, place = None, 0
+            for k in range(len(parts) - 1):
+                score = score_of(parts[k] + parts[k + 1])
+                if score is not None and (best is None or score > best):
+                    best, place = score, k
+            if best is None:
                 return parts
-            k = -best[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-
-    def usable(self, piece: str) -> bool:
-        """Whether merging ever makes this piece."""
-        if piece not in self._whole:
-            self._whole[piece] = piece in self.ids and self._merged(piece) == [piece]
-        return self._whole[piece]
-
-    def apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves two neighbouring pieces as they are."""
-        pair = (left, right)
-        if pair not in self._apart:
-            self._apart[pair] = self._merged(left + right) == [left, right]
-        return self._apart[pair]
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+    def _usable(self, piece: str) -> bool:
+        """Whether merging ever makes this piece of the vocabulary."""
+        return self._merged(piece) == [piece]
+
+    def _left_apart(self, pair: tuple[str | None, str]) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are; nothing precedes a text's first."""
+        return pair[0] is None or self._merged(pair[0] + pair[1]) == list(pair)
 
     def segment(self, chunks: Iterable[str]) -> Iterator[str]:
         """Pieces of a text that arrives in chunks, each as soon as it is final."""
         window, base, done = "", 0, 0  # characters from position ``base`` on; pieces up to ``done`` are out
         last: dict[int, str | None] = {0: None}  # the piece that ends at each boundary
-        at, ids = 0, self.ids
+        at, char = 0, ""
+        ids, sizes_of, usable, apart, reach = self.ids, self._sizes.get, self.usable, self.apart, 2 * self.longest
         for chunk in chunks:
             window += chunk
-            for char in chunk:
+            for following in chunk:
                 at += 1
-                end = at - base
-                for size in range(min(self.longest, at - done), 0, -1):
-                    piece = window[end - size : end]
-                    if (piece in ids and self.usable(piece) or size == 1) and at - size in last:
-                        before = last[at - size]
-                        if before is None or self.apart(before, piece):
+                for size in sizes_of(char + following, _ONE):
+                    start = at - size
+                    if start in last:
+                        piece = window[start - base : at - base]
+                        if (size == 1 or piece in ids and usable[piece]) and apart[last[start], piece]:
                             last[at] = piece
                             break
-                if at - done >= 2 * self.longest:
+                char = following
+                if at - done >= reach:
                     settled = self._meeting(last, at)
                     yield from self._path(last, done, settled)
                     last = {k: piece for k, piece in last.items() if k >= settled}
@@ -100,34 +124,64 @@ class PieceModel:
         return alive.pop()
 
     @staticmethod
-    def _path(last: dict[int, str | None], start: int, end: int) -> list[str]:
+    def _path(last: dict[int, str | None] | list[str | None], start: int, end: int) -> list[str]:
         pieces = []
         while end > start:
             pieces.append(last[end])
             end -= len(last[end])
         return pieces[::-1]
 
-    def encode_part(self, text: str) -> list[int]:
-        """Ids of a stretch of text; characters outside the vocabulary become their bytes."""
-        found = []
-        for piece in self.segment([text.replace(" ", SPACE_MARK)]):
-            known = self.ids.get(piece)
-            found += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return found
+    def segment_words(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """Pieces of each of many short texts in sorted order: boundaries within a shared start are found once."""
+        ids, sizes_of, usable, apart = self.ids, self._sizes.get, self.usable, self.apart
+        before, last = "", [None]  # the piece that ends at each boundary, "" where none can
+        for word in words:
+            same = 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                same += 1
+            del last[same + 1 :]
+            for at in range(same + 1, len(word) + 1):
+                ending = ""
+                for size in sizes_of(word[at - 2 : at], _ONE) if at > 1 else _ONE:
+                    if size <= at and last[at - size] != "":
+                        piece = word[at - size : at]
+                        if (size == 1 or piece in ids and usable[piece]) and apart[last[at - size], piece]:
+                            ending = piece
+                            break
+                last.append(ending)
+            yield self._path(last, 0, len(word))
+            before = word
+
+    def _ids(self, pieces: Iterable[str]) -> bytes:
+        """Ids of pieces as 32-bit integers; characters outside the vocabulary become their bytes."""
+        known, found = self.ids, array("i")
+        for piece in pieces:
+            if piece in known:
+                found.append(known[piece])
+            else:
+                found.extend([self.byte_ids[b] for b in piece.encode()])
+        return found.tobytes()
+
+    def encode_parts(self, texts: list[str]) -> list[bytes]:
+        """Ids of stretches of text, each as 32-bit integers."""
+        marked = [text.replace(" ", SPACE_MARK) for text in texts]
+        short = sorted({text for text in marked if len(text) <= 2 * self.longest})
+        known = {text: self._ids(pieces) for text, pieces in zip(short, self.segment_words(short))}
+        return [known[text] if text in known else self._ids(self.segment([text])) for text in marked]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids from ``encode``: without the space that encoding puts first."""
-        out = bytearray()
-        for i in ids:
-            out += bytes([self.bytes[i]]) if i in self.bytes else self.names[i].encode()
-        return out.decode("utf-8", "replace").replace(SPACE_MARK, " ")[1:]
+        raw = self._raw
+        return b"".join([raw[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
 def load_pieces(path: str) -> tuple[PieceModel, PieceMemo]:
     """The model and its memo of encoded words, once per worker."""
     model = PieceModel(path)
-    return model, PieceMemo(lambda new: [np.array(model.encode_part(text), np.int32).tobytes() for text in new])
+    return model, PieceMemo(model.encode_parts)
 
 
 def encode_texts(texts: pa.Array, path: str) -> list[np.ndarray]:
