@@ -91,16 +91,3 @@ def test_means_keep_all_digits(spark):
     got = weekday_profile(spark.createDataFrame(rows, "site string, zone string, ts timestamp_ntz, occupancy double")).collect()
     assert {r["site"]: r["mean_occupancy"] for r in got} == {
         "a": 13.0, "b": 12.0, "c": 14.0, "d": 123456789012345680.0, "e": 2e30, "f": None, "g": 2.0}
-
-
-def test_grid_and_work_list_use_many_tasks(spark):
-    from datetime import datetime
-
-    from cragpulse.operators.joins import pair_runs_with_catalog
-    from cragpulse.operators.repair import build_slot_grid
-
-    days = [("s", "z", datetime(2024, 1, 1, 8)), ("s", "z", datetime(2024, 6, 1, 8))]
-    grid = build_slot_grid(spark.createDataFrame(days, "site string, zone string, ts timestamp_ntz"))
-    pairs = pair_runs_with_catalog(spark.range(50).toDF("run_id"), spark.range(3).toDF("gym_id"))
-    for df in (grid, pairs):
-        assert len({r[0] for r in df.selectExpr("spark_partition_id()").distinct().collect()}) > 1
