@@ -19,7 +19,7 @@ from cragpulse.plans import repair as repair_plan
 from cragpulse.plans.ingest import IngestInputs
 from cragpulse.session import scratch_path
 from cragpulse.sources import history
-from cragpulse.sources.sinks import append_partitioned, compact_table, read_partitioned
+from cragpulse.sources.dated import DatedTable
 from cragpulse.sources.tables import TableSet
 from cragpulse.sources.tables import read_landed_payloads as landed
 from cragpulse.streaming.ingest import run_ingest_stream
@@ -356,10 +356,9 @@ def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined gym runs, written to their own table and read back."""
     rows = ingest.extraction_quarantine(_ingest(spark, tables_dir))
-    path = scratch_path(spark, "quarantine")
-    if not append_partitioned(spark, rows, path, ts_col="slot_ts"):
-        return rows.limit(0)
-    return read_partitioned(spark, path).select("site", "run_id", "scraper", "reason", "slot_ts")
+    table = ingest.unreadable(spark, scratch_path(spark, "quarantine"))
+    table.append(rows, day="slot_ts")
+    return table.read().drop("day")
 
 
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,28 +366,26 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ingest.as_history_rows(_ingest(spark, tables_dir)))
 
 
-def _appended_readings(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
-    """Path and columns of a new table holding the stored history and the ingested batch, appended to it."""
-    path = scratch_path(spark, "readings")
-    hist = _readings(spark, tables_dir)
-    append_partitioned(spark, hist, path, batch_id="history")
+def _appended_readings(spark: SparkSession, tables_dir: str) -> DatedTable:
+    """A new table holding the stored history and the ingested batch, appended to it."""
+    table = DatedTable(spark, scratch_path(spark, "readings"))
+    table.append(_readings(spark, tables_dir), "history")
     batch = ingest.ingest_batch(_ingest(spark, tables_dir)).withColumn(
         "waiting", F.lit(None).cast("double"))
-    append_partitioned(spark, batch.select(*hist.columns), path)
-    return path, hist.columns
+    table.append(batch)
+    return table
 
 
 def append_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the stored history, append the ingested batch, and read the table back."""
-    path, columns = _appended_readings(spark, tables_dir)
-    return read_partitioned(spark, path).select(*columns)
+    return _appended_readings(spark, tables_dir).read().drop("day")
 
 
 def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the files that appends left in the stored history, and read the table back."""
-    path, columns = _appended_readings(spark, tables_dir)
-    compact_table(spark, path)
-    return read_partitioned(spark, path).select(*columns)
+    table = _appended_readings(spark, tables_dir)
+    table.compact(delete_replaced=True)
+    return table.read().drop("day")
 
 
 def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,17 +110,12 @@ def gym_endpoints(gyms: DataFrame, routes: DataFrame, added: Sequence[AddedExtra
 
 
 def _crowd_value(body: Column) -> Column:
-    """Value of a crowd JSON object; null when it, its level or its queue can't be read."""
+    """Value of a crowd JSON object; null when it or its level can't be read. An unreadable queue adds nothing."""
     m = F.from_json(body, "map<string,string>")
     level_text = F.coalesce(m["percent"], m["level"])
     level = numbers.parse_integer(level_text)
-    queue_text = m["queue"]
-    queue = numbers.parse_integer(queue_text)
-    ok = (
-        m.isNotNull()
-        & (level_text.isNull() | level.isNotNull())
-        & (queue_text.isNull() | queue.isNotNull())
-    )
+    queue = numbers.parse_integer(m["queue"])
+    ok = m.isNotNull() & (level_text.isNull() | level.isNotNull())
     value = F.coalesce(level, F.lit(0)).cast("double") + F.when(queue > 0, queue / 10.0).otherwise(0.0)
     return F.when(ok, value)
 

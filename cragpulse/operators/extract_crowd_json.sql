@@ -17,8 +17,7 @@ v AS (
     FROM j
 ),
 o AS (
-    SELECT *, coalesce(is_object AND (level_text IS NULL OR lv IS NOT NULL)
-                       AND (queue_text IS NULL OR qv IS NOT NULL), false) AS ok
+    SELECT *, coalesce(is_object AND (level_text IS NULL OR lv IS NOT NULL), false) AS ok
     FROM v
 )
 SELECT site, run_id,

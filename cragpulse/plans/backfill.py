@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cragpulse.plans.ingest import IngestInputs, ingest_batch
 from cragpulse.sources import history
-from cragpulse.sources.sinks import batch_exists, read_partitioned, replace_table
+from cragpulse.sources.dated import READINGS, DatedTable
 from cragpulse.sources.tables import TableSet
 
 COLUMNS = ["site", "zone", "ts", "occupancy", "waiting", "weather_temp", "weather_status", "ingest_seq", "source"]
@@ -40,12 +41,12 @@ def run_backfill(spark: SparkSession, tables_dir: str, history_path: str, start_
     whole or not at all; where there is none yet, the stored log is rebuilt.
     """
     tables = TableSet(spark, tables_dir)
-    if batch_exists(spark, history_path):
-        stored = read_partitioned(spark, history_path)
+    table = DatedTable(spark, history_path, T.StructType([*READINGS.fields, T.StructField("source", T.StringType())]))
+    if table.days():
+        stored = table.read()
     else:
         stored = history.load_history(tables.occupancy_log(), tables.zone_layouts())
     landed = ingest_batch(IngestInputs.from_tables(tables, start_utc, end_utc))
     rebuilt = backfill_history(stored, landed)
-    if not replace_table(spark, rebuilt, history_path):
-        return rebuilt.limit(0)
-    return read_partitioned(spark, history_path).select(*COLUMNS)
+    table.replace(rebuilt)
+    return table.read().select(*COLUMNS)

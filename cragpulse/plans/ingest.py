@@ -15,13 +15,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cragpulse.functions import numbers
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators import extract as ex
 from cragpulse.operators.layouts import attach_layout
 from cragpulse.operators.weather import normalize_weather
-from cragpulse.sources.sinks import append_partitioned
+from cragpulse.sources.dated import DatedTable
 from cragpulse.sources.tables import TableSet
 
 INGEST_START = "07:00"
@@ -136,6 +137,14 @@ def extraction_quarantine(inputs: IngestInputs) -> DataFrame:
     return failed.select("site", "run_id", "scraper", "reason", "slot_ts")
 
 
+def unreadable(spark: SparkSession, path: str) -> DatedTable:
+    """The table of gym runs set aside because they could not be read, by date of their slot."""
+    return DatedTable(spark, path, T.StructType([
+        T.StructField("site", T.StringType()), T.StructField("run_id", T.LongType()),
+        T.StructField("scraper", T.StringType()), T.StructField("reason", T.StringType()),
+        T.StructField("slot_ts", T.TimestampNTZType())]))
+
+
 def ingest_run_summary(inputs: IngestInputs) -> DataFrame:
     """Per run: slot, stored flag, gyms read, failed and empty, readings written."""
     read = _with_weather(inputs.read_gyms(), inputs)
@@ -160,7 +169,7 @@ def as_history_rows(inputs: IngestInputs) -> DataFrame:
     return packed.select(
         ts_fn.format_log_time(F.col("ts")).alias("time"),
         F.col("site").alias("gym_name"),
-        F.array_join(F.transform("_z", lambda z: numbers.format_number(z["occupancy"])), "/").alias("occupancy"),
+        F.array_join(F.transform("_z", lambda z: numbers.format_number(z["occupancy"])), "/", "").alias("occupancy"),
         F.col("weather_temp").cast("int").alias("weather_temp"),
         "weather_status",
         F.lit(None).cast("double").alias("waiting"),
@@ -188,7 +197,6 @@ def run_ingest(spark: SparkSession, tables_dir: str, readings_path: str, quarant
     if batch_id is None and start_utc is not None and end_utc is not None:
         batch_id = re.sub(r"\W", "", f"{start_utc}_{end_utc}")
     batch = ingest_batch(inputs)
-    append_partitioned(spark, batch, readings_path, batch_id)
-    append_partitioned(spark, extraction_quarantine(inputs).withColumn("ts", F.col("slot_ts")), quarantine_path,
-                       batch_id)
+    DatedTable(spark, readings_path).append(batch.withColumn("waiting", F.lit(None).cast("double")), batch_id)
+    unreadable(spark, quarantine_path).append(extraction_quarantine(inputs), batch_id, day="slot_ts")
     return batch

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators.layouts import attach_layout, split_packed
+from cragpulse.sources.dated import DatedTable
+from cragpulse.sources.tables import OCCUPANCY_LOG_SCHEMA
+
 
 def split_zones(log: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each history row with its layout's zone names and the parsed zone values."""
@@ -87,8 +91,6 @@ def read_history_csv(spark, path: str) -> DataFrame:
     same parser handles both; a repaired file's time column is renamed to
     ``time``. Numbers are cast afterwards, never inferred.
     """
-    from pyspark.sql import types as T
-
     header = spark.read.text(path).limit(1).first()
     names = [c.strip() for c in (header[0] if header else "").split(",")]
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -103,10 +105,13 @@ def read_history_csv(spark, path: str) -> DataFrame:
     return typed
 
 
+def quarantined(spark, path: str) -> DatedTable:
+    """The table of history rows set aside because their time does not parse; they have no date."""
+    return DatedTable(spark, path, T.StructType([*OCCUPANCY_LOG_SCHEMA.fields, T.StructField("reason", T.StringType())]))
+
+
 def write_history_quarantine(spark, log: DataFrame, layouts: DataFrame, quarantine_path: str) -> DataFrame:
     """Typed readings; history rows whose time does not parse go to their own table."""
-    from cragpulse.sources.sinks import append_partitioned
-
     readings, quarantine = load_history_with_quarantine(log, layouts)
-    append_partitioned(spark, quarantine, quarantine_path, ts_col=None)
+    quarantined(spark, quarantine_path).append(quarantine, day=F.lit(None))
     return readings

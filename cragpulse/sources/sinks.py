@@ -1,19 +1,8 @@
-"""Writers for reading tables: appends partitioned by date, committed whole.
+"""Snapshots of small derived tables: each is written whole, and readers take the newest complete one.
 
-A batch is first written below a hidden staging folder of the table (names
-starting with ``_`` are ignored by Spark's readers), then the folder is
-renamed into the table in one file-system operation, so readers see the whole
-batch or none of it. Batches are keyed by ``batch_id``, which keeps
-at-least-once callers (streaming, retries) exact: because the rename is
-atomic, an existing batch folder is always complete, and a replay of that
-batch (which recomputes the same rows) keeps it as its output.
-
-Table layout: ``<table>/batch=<id>/day=<date>/part-*.parquet``. A batch that
-replaces others (after compaction or a rebuild) lists them in a file of its own,
-so its one rename also retires them: readers see the old or the new table. The
-list stays, so that a replay of a retired batch isn't appended again. Retired
-folders stay too, for queries that still read them; ``retired_batches`` names
-those that may be deleted.
+A snapshot is written below a staging folder that Spark's readers pass over and
+renamed to ``<table>/batch=b<id>`` in one step. Ids sort by age. A replay finds
+its snapshot in place and keeps it.
 """
 
 from __future__ import annotations
@@ -21,150 +10,34 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-_REPLACED = "_replaced.txt"
-_REPLACING = "batch=r"
-
-
-def _hpath(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def _fs(spark: SparkSession, path: str):
-    hpath = _hpath(spark, path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    """A small file whose name Spark's readers pass over."""
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+def snapshot_exists(spark: SparkSession, table_path: str, snapshot_id: str) -> bool:
+    fs, path = _fs(spark, f"{table_path.rstrip('/')}/batch=b{snapshot_id}")
+    return fs.exists(path)
 
 
-def batch_folder(table_path: str, batch_id: str) -> str:
-    return f"{table_path.rstrip('/')}/batch=b{batch_id}"
+def write_snapshot(spark: SparkSession, rows: DataFrame, table_path: str, snapshot_id: str) -> None:
+    """Write ``rows`` as the snapshot of this id, unless it exists."""
+    if snapshot_exists(spark, table_path, snapshot_id):
+        return
+    staging = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    rows.write.parquet(staging)
+    fs, final = _fs(spark, f"{table_path.rstrip('/')}/batch=b{snapshot_id}")
+    if not fs.rename(_fs(spark, staging)[1], final):
+        raise OSError(f"could not move a snapshot to {final}")
 
 
-def _batches(spark: SparkSession, table_path: str) -> tuple[list[str], set[str]]:
-    """Folder names of the committed batches in use, oldest id first, and of all replaced ones."""
+def latest_snapshot(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the newest snapshot, or None."""
     fs, root = _fs(spark, table_path)
     if not fs.exists(root):
-        return [], set()
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root)
-                   if s.isDirectory() and s.getPath().getName().startswith("batch="))
-    replaced = set()
-    for name in names:
-        if name.startswith(_REPLACING):
-            replaced.update(_read_text(spark, f"{table_path.rstrip('/')}/{name}/{_REPLACED}").split("\n"))
-    return [n for n in names if n not in replaced], replaced
-
-
-def batch_exists(spark: SparkSession, table_path: str, batch_id: str | None = None) -> bool:
-    """Whether the given batch, or any batch when ``batch_id`` is None, is committed."""
-    live, replaced = _batches(spark, table_path)
-    return bool(live) if batch_id is None else f"batch=b{batch_id}" in {*live, *replaced}
-
-
-def latest_batch_path(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the newest committed batch (batch ids sort by age), or None."""
-    live, _ = _batches(spark, table_path)
-    return f"{table_path.rstrip('/')}/{live[-1]}" if live else None
-
-
-def append_partitioned(spark: SparkSession, rows: DataFrame, table_path: str,
-                       batch_id: str | None = None, ts_col: str | None = "ts",
-                       day_col: str | None = None, allow_empty: bool = False) -> bool:
-    """Append ``rows`` as one batch, partitioned by ``day``.
-
-    ``day`` is ``day_col`` when given, else the date of ``ts_col``; with
-    neither, the batch is not partitioned by day. An empty batch is committed
-    only with ``allow_empty``, for tables whose newest version counts; else
-    nothing stays of it and the result is False. The rows are computed once.
-    """
-    if batch_id and batch_exists(spark, table_path, batch_id):
-        return True
-    fs, final_path = _fs(spark, batch_folder(table_path, batch_id or uuid.uuid4().hex))
-    staging = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    out = rows
-    partition = []
-    if day_col is not None:
-        out = rows.withColumnRenamed(day_col, "day")
-        partition = ["day"]
-    elif ts_col is not None:
-        out = rows.withColumn("day", F.to_date(F.col(ts_col)))
-        partition = ["day"]
-    writer = out.write.mode("error")
-    if partition:
-        writer = writer.partitionBy(*partition)
-    writer.parquet(staging)
-    if not allow_empty and spark.read.schema(out.schema).parquet(staging).isEmpty():
-        fs.delete(_hpath(spark, staging), True)
-        return False
-    fs.mkdirs(final_path.getParent())
-    if not fs.rename(_hpath(spark, staging), final_path):
-        raise IOError(f"could not commit batch folder {final_path}")
-    return True
-
-
-def read_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read every committed batch in use; ``batch`` (and ``day``) become columns."""
-    live, _ = _batches(spark, table_path)
-    return spark.read.option("basePath", table_path).parquet(*[f"{table_path.rstrip('/')}/{n}" for n in live])
-
-
-def replace_table(spark: SparkSession, rows: DataFrame, table_path: str) -> bool:
-    """Replace all batches of a table by ``rows``, which may be read from it, partitioned by the date of ``ts``.
-
-    One rename makes the new batch count and the old ones not. Without rows the
-    table stays as it is and the result is False. One job at a time may replace
-    a table; batches appended meanwhile stay.
-    """
-    live, replaced = _batches(spark, table_path)
-    root = table_path.rstrip("/")
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    rows.drop("batch", "day").withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(staging)
-    fs, hpath = _fs(spark, staging)
-    if spark.read.schema(rows.schema).parquet(staging).isEmpty():
-        fs.delete(hpath, True)
-        return False
-    out = fs.create(_hpath(spark, f"{staging}/{_REPLACED}"))
-    out.write(bytearray("\n".join(sorted({*live, *replaced})).encode()))
-    out.close()
-    final = f"{root}/{_REPLACING}{uuid.uuid4().hex}"
-    if not fs.rename(hpath, _hpath(spark, final)):
-        raise IOError(f"could not commit batch folder {final}")
-    return True
-
-
-def retired_batches(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of replaced batches: no new query reads them, so they can be deleted once running ones have ended.
-
-    A folder that itself replaced others keeps the list of them in its successor.
-    """
-    fs, _ = _fs(spark, table_path)
-    _, replaced = _batches(spark, table_path)
-    folders = [f"{table_path.rstrip('/')}/{name}" for name in sorted(replaced - {""})]
-    return [f for f in folders if fs.exists(_hpath(spark, f))]
-
-
-def compact_table(spark: SparkSession, table_path: str, rows_per_file: int = 5_000_000) -> None:
-    """Merge the files that appended batches leave for each local date, changing no row.
-
-    A date gets one file per ``rows_per_file`` rows, and never more than it had.
-    For tables whose batches are all current, not for versions of one another.
-    """
-    if not batch_exists(spark, table_path):
-        return
-    rows = read_partitioned(spark, table_path)
-    days = rows.groupBy("day").agg(
-        F.count_distinct("_metadata.file_path").alias("files"), F.count(F.lit(1)).alias("n"))
-    wanted = days.select("day", F.least("files", F.ceil(F.col("n") / rows_per_file)).alias("_files"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_row", F.monotonically_increasing_id()).join(wanted, "day").withColumn(
-        "_file", F.pmod("_row", "_files"))
-    replace_table(spark, dealt.repartition(parts, "day", "_file").drop("_row", "_files", "_file"), table_path)
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    newest = max((n for n in names if n.startswith("batch=b")), default=None)
+    return newest and f"{table_path.rstrip('/')}/{newest}"

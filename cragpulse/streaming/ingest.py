@@ -5,20 +5,18 @@ two landed tables). A run's responses may arrive over several micro-batches
 and after rows of later runs, so readings are not emitted row by row.
 Instead each micro-batch, in ``foreachBatch``:
 
-1. lands its raw rows in a landed table under ``batch=<id>`` (partitioned by
-   the UTC date the run started), which is the only time the stream is read;
+1. lands its raw rows in a table laid out by the UTC date the run started,
+   which is the only time the stream is read;
 2. recomputes the batch ingest for every run the micro-batch touched, from
-   everything landed so far for those runs (partition pruning on the run
-   dates keeps this to the affected days);
-3. writes those runs' readings as version ``<id>``, together with the list of
-   runs it covers;
+   everything landed so far for those runs;
+3. puts the result in place of those runs' earlier readings, in a table laid
+   out by local date;
 4. refreshes the live board (latest reading per site and zone).
 
-Each step writes to a folder keyed by the batch id and committed atomically,
-and a committed folder is kept on replay, so a batch replayed after a
-failure or restart leaves exactly one copy of its output. The readings view
-keeps, per run, the rows of the newest version that covers it, so every run
-appears once with the result of all its rows, in whatever order they came.
+Every step looks only at the folders of the dates concerned, however long the
+stream has run. Each is committed under the batch's id and skipped on replay,
+so a batch replayed after a failure or restart leaves exactly one copy of its
+output, in whatever order the rows came.
 """
 
 from __future__ import annotations
@@ -31,7 +29,9 @@ from pyspark.sql import types as T
 
 from cragpulse.operators.series import latest_reading
 from cragpulse.plans.ingest import READING_COLUMNS, IngestInputs, ingest_batch
-from cragpulse.sources.sinks import append_partitioned, batch_exists, batch_folder, latest_batch_path, read_partitioned
+from cragpulse.functions import timeslots as ts_fn
+from cragpulse.sources.dated import DatedTable
+from cragpulse.sources.sinks import latest_snapshot, snapshot_exists, write_snapshot
 from cragpulse.sources.tables import PAYLOADS_SCHEMA, WEATHER_OBS_SCHEMA, TableSet
 
 READINGS_SCHEMA = T.StructType([
@@ -44,6 +44,13 @@ READINGS_SCHEMA = T.StructType([
     T.StructField("ingest_seq", T.LongType()),
 ])
 
+LANDED_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("run_day", T.DateType()),
+    T.StructField("p", PAYLOADS_SCHEMA),
+    T.StructField("w", WEATHER_OBS_SCHEMA),
+])
 
 #: Files of each stream that one micro-batch takes, so that a first start over a long history is done in steps.
 FILES_PER_BATCH = 500
@@ -86,9 +93,8 @@ class StreamingIngest:
         self.payloads_path = payloads_path or tables.path("payloads")
         self.weather_path = weather_path or tables.path("weather_obs")
         self.work_dir = work_dir.rstrip("/")
-        self.landed = f"{self.work_dir}/landed"
-        self.readings = f"{self.work_dir}/readings"
-        self.covered = f"{self.work_dir}/covered_runs"
+        self.landed = DatedTable(spark, f"{self.work_dir}/landed", LANDED_SCHEMA)
+        self.readings = DatedTable(spark, f"{self.work_dir}/readings", READINGS_SCHEMA)
         self.board = f"{self.work_dir}/live_board"
         self.checkpoint = f"{self.work_dir}/_checkpoint"
 
@@ -96,35 +102,43 @@ class StreamingIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"{batch_id:012d}"
-        if append_partitioned(self.spark, batch, self.landed, bid, day_col="run_day"):
-            landed = self.spark.read.parquet(batch_folder(self.landed, bid))
-            self._recompute(landed.select("run_id", "day").distinct(), bid)
-
-    def _recompute(self, touched: DataFrame, bid: str) -> None:
-        if batch_exists(self.spark, self.covered, bid):
+        if snapshot_exists(self.spark, self.board, bid):
             return
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        runs = touched.select("run_id").distinct()
-        rows = read_partitioned(self.spark, self.landed).filter(F.col("day").isin(days)).join(runs, "run_id", "left_semi")
+        batch = batch.persist()
+        try:
+            if self.landed.append(batch, bid, day="run_day"):
+                self._recompute(batch, bid)
+        finally:
+            batch.unpersist()
+
+    def _recompute(self, batch: DataFrame, bid: str) -> None:
+        """Ingest the runs of the micro-batch again and replace their readings."""
+        runs = batch.select("run_id").distinct()
+        days = [r["run_day"] for r in batch.select("run_day").distinct().collect()]
+        rows = self.landed.read(days=days).join(runs, "run_id", "left_semi")
         payloads = rows.filter(F.col("kind") == "payload").select("p.*")
         weather = rows.filter(F.col("kind") == "weather").select("w.*")
         inputs = IngestInputs(payloads, weather, self.tables.gyms(), self.tables.routes(),
                               self.tables.zone_layouts())
         readings = ingest_batch(inputs).persist()
         try:
-            append_partitioned(self.spark, readings, self.readings, bid)
+            started = F.coalesce("p.run_started_at", "w.run_started_at")
+            slots = rows.select(F.to_date(ts_fn.snap_to_slot(ts_fn.to_local_time(started))).alias("day"))
+            touched = [r["day"] for r in slots.distinct().collect()]
+            others = self.readings.read(days=touched).drop("day").join(
+                runs.withColumnRenamed("run_id", "ingest_seq"), "ingest_seq", "left_anti")
+            self.readings.replace(others.select(*READING_COLUMNS).unionByName(readings), touched, bid)
             self._refresh_board(readings, runs, bid)
-            append_partitioned(self.spark, runs, self.covered, bid, ts_col=None)
         finally:
             readings.unpersist()
 
     def _refresh_board(self, readings: DataFrame, runs: DataFrame, bid: str) -> None:
         """New live board: previous board updated with the recomputed runs."""
-        previous = self.live_board() if batch_exists(self.spark, self.board) else None
         fresh = readings.select(*READING_COLUMNS)
-        if previous is None:
-            append_partitioned(self.spark, latest_reading(fresh), self.board, bid)
+        if latest_snapshot(self.spark, self.board) is None:
+            write_snapshot(self.spark, latest_reading(fresh), self.board, bid)
             return
+        previous = self.live_board()
         run_ids = runs.withColumnRenamed("run_id", "ingest_seq")
         kept = previous.join(run_ids, "ingest_seq", "left_anti")
         # A board row whose run was recomputed without that reading must fall
@@ -138,25 +152,19 @@ class StreamingIngest:
                 lost, ["site", "zone"], "left_semi")
             candidates = candidates.unionByName(fallback.select(*READING_COLUMNS))
         try:
-            append_partitioned(self.spark, latest_reading(candidates), self.board, bid, allow_empty=True)
+            write_snapshot(self.spark, latest_reading(candidates), self.board, bid)
         finally:
             lost.unpersist()
 
     # -- views ---------------------------------------------------------------------
 
     def readings_view(self) -> DataFrame:
-        """Readings of every run, each from the newest version that covers it."""
-        if not batch_exists(self.spark, self.readings):
-            return self.spark.createDataFrame([], READINGS_SCHEMA)
-        covered = read_partitioned(self.spark, self.covered).groupBy("run_id").agg(
-            F.max("batch").alias("batch"))
-        rows = read_partitioned(self.spark, self.readings)
-        current = covered.withColumnRenamed("run_id", "ingest_seq")
-        return rows.join(current, ["ingest_seq", "batch"], "left_semi").select(*READING_COLUMNS)
+        """Readings of every run landed so far."""
+        return self.readings.read().select(*READING_COLUMNS)
 
     def live_board(self) -> DataFrame:
         """The newest committed live board (only that version's files are read)."""
-        path = latest_batch_path(self.spark, self.board)
+        path = latest_snapshot(self.spark, self.board)
         if path is None:
             return self.spark.createDataFrame([], READINGS_SCHEMA)
         return self.spark.read.schema(READINGS_SCHEMA).parquet(path).select(*READING_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cragpulse.operators.profiles import exact_mean, profile_partials
 from cragpulse.sources.history import load_history
-from cragpulse.sources.sinks import append_partitioned, latest_batch_path
+from cragpulse.sources.sinks import latest_snapshot, write_snapshot
 from cragpulse.sources.tables import OCCUPANCY_LOG_SCHEMA, TableSet
 from cragpulse.streaming.ingest import FILES_PER_BATCH, file_stream
 
@@ -30,7 +30,7 @@ class StreamingProfile:
         self.checkpoint = f"{self.work_dir}/_checkpoint"
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        append_partitioned(self.spark, batch, self.snapshots, f"{batch_id:012d}", ts_col=None)
+        write_snapshot(self.spark, batch, self.snapshots, f"{batch_id:012d}")
 
     def start(self, max_files_per_trigger: int = FILES_PER_BATCH):
         log = file_stream(self.spark, self.log_path, OCCUPANCY_LOG_SCHEMA, max_files_per_trigger)
@@ -45,7 +45,7 @@ class StreamingProfile:
 
     def profile(self) -> DataFrame:
         """The weekday profile from the newest snapshot."""
-        path = latest_batch_path(self.spark, self.snapshots)
+        path = latest_snapshot(self.spark, self.snapshots)
         if path is None:
             return self.spark.createDataFrame(
                 [], "site string, zone string, weekday int, hhmm string, mean_occupancy double, n bigint")

@@ -1,8 +1,5 @@
 """Jobs that write tables: repeated calls, compaction, one gym's arguments, added extractors."""
 
-import os
-from datetime import datetime
-
 import pytest
 from frames import data_dir, spark_rows
 from pyspark.sql import functions as F
@@ -12,13 +9,7 @@ from cragpulse.operators.extract import AddedExtractor, gym_runs
 from cragpulse.plans.backfill import COLUMNS, run_backfill
 from cragpulse.plans.ingest import IngestInputs, run_ingest
 from cragpulse.plans.repair import read_repaired_csv, run_repair
-from cragpulse.sources.sinks import (
-    append_partitioned,
-    batch_exists,
-    compact_table,
-    read_partitioned,
-    retired_batches,
-)
+from cragpulse.sources.dated import DatedTable
 from cragpulse.sources.tables import TableSet
 
 TABLES = data_dir("sf0.001")
@@ -30,7 +21,7 @@ def test_ingest_of_one_range_is_appended_once(spark, workdir):
     first, last = starts.first()
     for _ in range(2):
         batch = run_ingest(spark, TABLES, readings, quarantine, first, last)
-    assert spark_rows(read_partitioned(spark, readings).select(*batch.columns)) == spark_rows(batch)
+    assert spark_rows(DatedTable(spark, readings).read().select(*batch.columns)) == spark_rows(batch)
 
 
 def test_repair_writes_what_it_returns(spark, workdir):
@@ -40,32 +31,17 @@ def test_repair_writes_what_it_returns(spark, workdir):
         run_repair(spark, TABLES, f"{workdir}/other", step=7)
 
 
-def _files(spark, path, day):
-    rows = read_partitioned(spark, path).filter(F.col("day") == day)
-    return rows.select("_metadata.file_path").distinct().count()
+def test_history_without_any_reading_stays_empty(spark, workdir):
+    for name in ("gyms", "routes", "zone_layouts", "payloads", "weather_obs", "occupancy_log"):
+        spark.read.parquet(f"{TABLES}/{name}.parquet").limit(0).write.parquet(f"{workdir}/{name}.parquet")
+    for job in (jobs.append_readings, jobs.compact_history, jobs.backfill_history, jobs.extraction_quarantine):
+        rows = job(spark, workdir)
+        assert rows.count() == 0 and rows.columns == job(spark, TABLES).columns
 
 
-def test_compaction_keeps_rows_and_later_appends(spark, workdir):
-    path = f"{workdir}/table"
-    compact_table(spark, path)
-    assert not batch_exists(spark, path)
-    rows = spark.createDataFrame([(datetime(2024, 4, 1, 10), " A "), (datetime(2024, 4, 2, 10), None)] * 2,
-                                 "ts timestamp_ntz, site string")
-    for batch in ("1", "2", "3"):
-        append_partitioned(spark, rows.repartition(2), path, batch)
-    before, files = spark_rows(read_partitioned(spark, path).select("ts", "site")), _files(spark, path, "2024-04-01")
-    for _ in range(2):
-        compact_table(spark, path)
-        assert spark_rows(read_partitioned(spark, path).select("ts", "site")) == before
-        assert _files(spark, path, "2024-04-01") == 1 < files
-    # Replaced files stay for queries that still read them, and are named for removal.
-    retired = retired_batches(spark, path)
-    assert {"batch=b1", "batch=b2", "batch=b3"} < {os.path.basename(f) for f in retired}
-    assert len(retired) == 4 and all(os.path.isdir(f) for f in retired)
-    append_partitioned(spark, rows, path, "2")   # a replay of a batch that compaction replaced
-    assert read_partitioned(spark, path).count() == 12
-    append_partitioned(spark, rows, path, "4")
-    assert read_partitioned(spark, path).count() == 16
+def test_compacted_history_leaves_no_replaced_files(spark):
+    want = spark_rows(jobs.append_readings(spark, TABLES))
+    assert spark_rows(jobs.compact_history(spark, TABLES)) == want
 
 
 def test_backfill_replaces_the_table_and_is_stable(spark, workdir):

@@ -55,6 +55,7 @@ CROWD_CASES = [
     ('{"percent":"42","queue":3}', ([42.3], True)),
     ('{"level":17}', ([17.0], True)),
     ('{"queue":5}', ([0.5], True)),
+    ('{"percent":42,"queue":"x"}', ([42.0], True)),
     ("{}", ([0.0], True)),
     ('{"percent":"4', ([0.0], False)),
     ('{"percent":"4.5"}', ([0.0], False)),
