@@ -28,6 +28,7 @@ _MARGIN_RE = r"style=\"margin-left:(\d+(?:\.\d+)?)%\""
 _IFRAME_TAG_RE = r"(?is)<iframe\b(?:\"[^\"]*\"|'[^']*'|[^\"'>])*>"
 _SRC_ATTR_RE = r"(?is)\ssrc\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
 _COUNTER_RE = r"<span data-value=\"(\d*)\""
+_METER_TAG_RE = r"(?is)<meter\b(?=[^>]*\sclass\s*=\s*[\"'](?:[^\"'>]*\s)?hall-load[\s\"'])[^>]*>"
 # What opens a hall's part of the shared board; it runs to the next hall.
 _HALL_START_RE = r"<div class=[\"']sys-hall-title[\"']>"
 
@@ -82,6 +83,14 @@ def counter_values(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(_COUNTER_RE), 1)
 
 
+def hall_meter(body: Column) -> Column:
+    """Percentage that a page's hall-load meter shows, value of max; null without one or with a max of 0."""
+    tag = _first(visible_markup(body), _METER_TAG_RE, 0)
+    value, full = (
+        _first(tag, rf"(?is)\s{name}\s*=\s*[\"']?\s*(\d+(?:\.\d+)?)").try_cast("double") for name in ("value", "max"))
+    return F.try_divide(value * 100, full)
+
+
 def _labelled_percent(block: Column, label: str) -> Column:
     """The digits that end right before the first '%' after a label, as a double."""
     after = F.get(F.split(block, label, 2), 1)

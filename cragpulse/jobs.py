@@ -8,13 +8,26 @@ below ``spark.checkpoint.dir`` and return what they wrote).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragpulse.functions import html
 from cragpulse.functions.timeslots import parse_log_time
-from cragpulse.operators import catalog, comparisons, extract, profiles, series, weather
+from cragpulse.operators import (
+    catalog,
+    comparisons,
+    extract,
+    layout_periods,
+    nearest,
+    profiles,
+    series,
+    similar_names,
+    weather,
+)
 from cragpulse.operators import repair as rp
-from cragpulse.plans import backfill, forecast, ingest
+from cragpulse.plans import backfill, forecast, ingest, quantiles
 from cragpulse.plans import repair as repair_plan
 from cragpulse.plans.ingest import IngestInputs
 from cragpulse.session import scratch_path
@@ -80,9 +93,21 @@ def _default_site_day(readings: DataFrame) -> DataFrame:
     return series.busiest_site_latest_day(readings)
 
 
+def _stored(spark: SparkSession, history_path: str, first, last, site: str | None = None) -> DataFrame:
+    """Readings of the stored history table from a range of dates; no other date's files are looked at."""
+    readings = DatedTable(spark, history_path).read(first, last)
+    return readings if site is None else readings.filter(F.col("site") == site)
+
+
 def filter_site_day(spark: SparkSession, tables_dir: str, site: str | None = None,
-                    day=None) -> DataFrame:
-    """One gym's readings on one date; defaults to the busiest gym's latest date."""
+                    day=None, history_path: str | None = None) -> DataFrame:
+    """One gym's readings on one date; defaults to the busiest gym's latest date.
+
+    With both named, ``history_path`` may name the stored history table, laid
+    out by date, to be read instead of the whole log.
+    """
+    if history_path is not None:
+        return series.filter_site_day(_stored(spark, history_path, day, day), site, day)
     r = _readings(spark, tables_dir)
     if site is not None and day is not None:
         return series.filter_site_day(r, site, day)
@@ -108,7 +133,12 @@ def filter_site_weekday(spark: SparkSession, tables_dir: str, site: str | None =
     return r.join(best, "site", "left_semi").filter(F.weekday("ts") == weekday)
 
 
-def filter_recent_days(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def filter_recent_days(spark: SparkSession, tables_dir: str, as_of=None, history_path: str | None = None) -> DataFrame:
+    """Readings of the 30 days before a date and of the date itself, by default the latest; see ``filter_site_day``."""
+    if history_path is not None:
+        table = DatedTable(spark, history_path)
+        last = as_of or date.fromisoformat(table.days(date.min, date.max)[-1])
+        return table.read(last - timedelta(days=30), last).drop("day")
     return series.filter_recent_days(_readings(spark, tables_dir), as_of)
 
 
@@ -125,8 +155,11 @@ def order_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.order_readings(_readings(spark, tables_dir))
 
 
-def day_series(spark: SparkSession, tables_dir: str, site: str | None = None, day=None) -> DataFrame:
-    """Occupancy curves per date; of all gyms and dates unless one is named."""
+def day_series(spark: SparkSession, tables_dir: str, site: str | None = None, day=None,
+               history_path: str | None = None) -> DataFrame:
+    """Occupancy curves per date; of all gyms and dates unless one is named. See ``filter_site_day``."""
+    if history_path is not None:
+        return series.day_series(_stored(spark, history_path, day, day, site).drop("day"))
     readings = _readings(spark, tables_dir, site)
     if day is not None:
         readings = readings.filter(F.to_date("ts") == F.lit(day))
@@ -349,6 +382,19 @@ def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_batch(_ingest(spark, tables_dir))
 
 
+def _meter_zones(body: Column) -> Column:
+    percent = html.hall_meter(body)
+    return F.when(percent.isNotNull(), F.array(percent))
+
+
+def ingest_added_extractor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest with an extractor added by name, for gyms whose page shows a hall meter."""
+    tables = _tables(spark, tables_dir)
+    inputs = IngestInputs.from_tables(tables, added=[extract.AddedExtractor("beta_widget", _meter_zones)])
+    inputs.payloads = inputs.payloads.unionByName(tables.widget_payloads())
+    return ingest.ingest_batch(inputs)
+
+
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_run_summary(_ingest(spark, tables_dir))
 
@@ -490,3 +536,54 @@ def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quietest_gym_in_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.quietest_gym_in_town(_readings(spark, tables_dir), _tables(spark, tables_dir).gyms())
+
+
+def history_by_layout_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings told apart by whether the gym stored one value or one per zone at the time; the periods are written."""
+    t = _tables(spark, tables_dir)
+    path = scratch_path(spark, "layout_periods")
+    layout_periods.layout_days(layout_periods.rows_with_values(t.occupancy_log(), t.zone_layouts())).write.parquet(path)
+    return layout_periods.by_layout_period(t.occupancy_log(), t.zone_layouts(), spark.read.parquet(path))
+
+
+def restore_history_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with weather that it lacks taken from the landed lookups."""
+    t = _tables(spark, tables_dir)
+    return weather.restore_weather(_readings(spark, tables_dir), t.gyms(), t.weather_obs())
+
+
+def nearest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather of every gym and collector run, from the nearest place where the gym's own has none."""
+    t = _tables(spark, tables_dir)
+    return nearest.nearest_weather(t.gyms(), t.payloads(), weather.normalize_weather(t.weather_obs()))
+
+
+def suggest_hall_gyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gym that each unclaimed hall of the shared board most likely belongs to."""
+    return similar_names.suggest_gyms(unmatched_board_halls(spark, tables_dir), _tables(spark, tables_dir).gyms())
+
+
+def occupancy_quantiles_by_range(spark: SparkSession, tables_dir: str, first: date | None = None,
+                                 last: date | None = None) -> DataFrame:
+    """Median and 90th percentile per gym zone over a range of dates, by default each month, from daily summaries."""
+    table = quantiles.summaries(spark, scratch_path(spark, "daily_summaries"))
+    quantiles.write_summaries(_readings(spark, tables_dir), table)
+    if first is None or last is None:
+        return quantiles.quantiles_by_month(table)
+    return quantiles.quantiles_between(table, first, last)
+
+
+def repair_changed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired history after its latest date arrived: only that date is repaired and rewritten."""
+    stored = DatedTable(spark, scratch_path(spark, "history"))
+    result = DatedTable(spark, scratch_path(spark, "repaired"), repair_plan.REPAIRED)
+    readings = _readings(spark, tables_dir).withColumn("_day", F.to_date("ts"))
+    latest = readings.agg(F.max("_day")).first()[0]
+    repair_plan.repair_new_readings(stored, result, readings.where(F.col("_day") < F.lit(latest)).drop("_day"))
+    touched = repair_plan.repair_new_readings(stored, result, readings.where(F.col("_day") == F.lit(latest)).drop("_day"))
+    return result.read().withColumn("rewritten", F.col("day").isin(touched)).drop("day")
+
+
+def replay_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every past reading, the forecast that could have been given with the weather known by then."""
+    return forecast.replay_forecasts(_readings(spark, tables_dir))

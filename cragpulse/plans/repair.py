@@ -8,14 +8,18 @@ write the result as a headed CSV in the stored text format.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cragpulse.functions import numbers
 from cragpulse.functions import timeslots as ts_fn
 from cragpulse.operators import repair as rp
 from cragpulse.operators.positions import number_in_order
 from cragpulse.operators.series import MEASURES, drop_incomplete_rows
+from cragpulse.sources.dated import READINGS, DatedTable
 
 CSV_HEADER = ["current_time", "gym_name", "zone", "occupancy", "weather_temp", "weather_status"]
 AUDIT_COLUMNS = ["site", "zone", "ts", "occupancy", "weather_temp", "weather_status"]
@@ -42,6 +46,27 @@ def repair_series(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame
     return numbered.select("site", "zone", "ts", "occupancy", "weather_temp", "weather_status", "rn")
 
 
+REPAIRED = T.StructType([f for f in READINGS.fields if f.name in AUDIT_COLUMNS])
+
+
+def repair_new_readings(history: DatedTable, repaired_table: DatedTable, new: DataFrame,
+                        grid: rp.Grid | None = None, batch_id: str | None = None) -> list[date]:
+    """Entry point: add readings to the stored history and repair only the dates that they touch; these dates.
+
+    Gaps are filled from readings of the same date alone, so other dates'
+    repaired rows stay right, and their files stay as they are.
+    """
+    new = new.persist()
+    try:
+        touched = sorted(r["day"] for r in new.select(F.to_date("ts").alias("day")).distinct().collect())
+        history.append(new, batch_id)
+    finally:
+        new.unpersist()
+    if touched:
+        repaired_table.replace(repaired(history.read(days=touched), grid), touched, batch_id)
+    return touched
+
+
 def repair_queue_length(readings: DataFrame, grid: rp.Grid | None = None) -> DataFrame:
     """Repaired rows of gyms that report a queue, its length filled like occupancy and temperature."""
     columns = ["site", "zone", "ts", "occupancy", "waiting", "weather_temp", "weather_status"]

@@ -107,7 +107,7 @@ class DatedTable:
         """Write rows by date below the staging folder; the folder and the dates found."""
         staged = f"_staging/{uuid.uuid4().hex}"
         dated = rows.withColumn("day", (F.col(day) if isinstance(day, str) else day).cast("date"))
-        dated = dated.select(*self.schema.names, "day")
+        dated = dated.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields), "day")
         # A date's rows go to one file, or to several if there are many.
         dated = dated if gathered else dated.hint("rebalance", "day")
         dated.write.partitionBy("day").parquet(f"{self.path}/{staged}")

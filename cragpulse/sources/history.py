@@ -18,6 +18,11 @@ from cragpulse.sources.dated import DatedTable
 from cragpulse.sources.tables import OCCUPANCY_LOG_SCHEMA
 
 
+#: Headed CSV with doubled quotes whose text comes back as it was, line breaks in quotes included.
+CSV_TEXT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def split_zones(log: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each history row with its layout's zone names and the parsed zone values."""
     with_layout = attach_layout(log, layouts, "gym_name")
@@ -29,7 +34,8 @@ def split_zones(log: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _typed(zoned: DataFrame) -> DataFrame:
+def typed_rows(zoned: DataFrame) -> DataFrame:
+    """Rows of ``split_zones`` with their time, and their weather if the lookup had succeeded."""
     failed_weather = F.col("weather_status").isNull() | (F.col("weather_status") == "")
     return zoned.withColumn("ts", ts_fn.parse_log_time(F.col("time"))).select(
         "*",
@@ -40,19 +46,13 @@ def _typed(zoned: DataFrame) -> DataFrame:
     )
 
 
-def load_history_with_quarantine(log: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed readings and the raw rows whose time does not parse.
-
-    Readings have one row per parsed history row and layout zone; repeated rows
-    stay repeated. The quarantine holds the raw rows set aside, with a reason.
-    """
-    typed = _typed(split_zones(log, layouts))
-    good = typed.filter(F.col("ts").isNotNull())
-    readings = good.select(
+def one_row_per_zone(rows: DataFrame, *kept: str) -> DataFrame:
+    """Typed readings of ``typed_rows``, with the columns ``kept`` behind them."""
+    return rows.select(
         F.col("gym_name").alias("site"),
         F.posexplode(F.arrays_zip(F.col("zone_names").alias("zone"),
                                   F.col("zone_values").alias("value"))).alias("_i", "_z"),
-        "ts", "waiting", "_temp", "_status", "run_id",
+        "ts", "waiting", "_temp", "_status", "run_id", *kept,
     ).select(
         "site",
         F.col("_z.zone").alias("zone"),
@@ -62,7 +62,19 @@ def load_history_with_quarantine(log: DataFrame, layouts: DataFrame) -> tuple[Da
         F.col("_temp").alias("weather_temp"),
         F.col("_status").alias("weather_status"),
         F.col("run_id").alias("ingest_seq"),
+        *kept,
     )
+
+
+def load_history_with_quarantine(log: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed readings and the raw rows whose time does not parse.
+
+    Readings have one row per parsed history row and layout zone; repeated rows
+    stay repeated. The quarantine holds the raw rows set aside, with a reason.
+    """
+    typed = typed_rows(split_zones(log, layouts))
+    good = typed.filter(F.col("ts").isNotNull())
+    readings = one_row_per_zone(good)
     quarantine = typed.filter(F.col("ts").isNull()).select(
         "time", "gym_name", "occupancy", "weather_temp", "weather_status", "waiting", "run_id",
         F.lit("unparsable_time").alias("reason"),
@@ -86,23 +98,15 @@ def read_history_csv(spark, path: str) -> DataFrame:
     """Read reading history stored as headed CSV, in either stored layout.
 
     The current layout has ``time`` first; the repaired layout has
-    ``current_time`` (and a ``zone`` column). Every field is read as text
-    with an explicit schema, exactly as ``occupancy_log`` stores it, so the
-    same parser handles both; a repaired file's time column is renamed to
-    ``time``. Numbers are cast afterwards, never inferred.
+    ``current_time``. Columns are found by their header. Every field is read
+    as text, exactly as ``occupancy_log`` stores it, so the same parser handles
+    both; numbers are cast afterwards, never inferred.
     """
-    header = spark.read.text(path).limit(1).first()
-    names = [c.strip() for c in (header[0] if header else "").split(",")]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    rows = spark.read.schema(schema).options(header="true", quote='"', escape='"').csv(path)
-    if "current_time" in names:
+    rows = spark.read.options(**CSV_TEXT).csv(path)
+    if "current_time" in rows.columns:
         rows = rows.withColumnRenamed("current_time", "time")
-    typed = rows.select(
-        *[F.col(c) for c in ("time", "gym_name", "occupancy")],
-        *[F.col(c).try_cast("double").alias(c) if c in ("weather_temp", "waiting") else F.col(c)
-          for c in rows.columns if c not in ("time", "gym_name", "occupancy")],
-    )
-    return typed
+    numbers = {c: F.col(c).try_cast("double") for c in ("weather_temp", "waiting") if c in rows.columns}
+    return rows.withColumns(numbers)
 
 
 def quarantined(spark, path: str) -> DatedTable:

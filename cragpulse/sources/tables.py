@@ -83,6 +83,7 @@ SCHEMAS = {
     "zone_layouts": ZONE_LAYOUTS_SCHEMA,
     "payloads": PAYLOADS_SCHEMA,
     "weather_obs": WEATHER_OBS_SCHEMA,
+    "widget_payloads": PAYLOADS_SCHEMA,
     "occupancy_log": OCCUPANCY_LOG_SCHEMA,
     "feature_names": FEATURE_NAMES_SCHEMA,
 }
@@ -119,6 +120,10 @@ class TableSet:
         """Landed responses as delivered, re-deliveries included."""
         return self.read("payloads")
 
+    def widget_payloads(self) -> DataFrame:
+        """Landed responses of gyms that only an added extractor reads."""
+        return self.read("widget_payloads")
+
     def weather_obs(self) -> DataFrame:
         """Weather attempts as delivered, re-deliveries included."""
         return self.read("weather_obs")

@@ -134,6 +134,21 @@ def test_framed_link_resolution(cases, i):
     assert cases[("Frame Halle", 400 + i)] == ([12.0], True, None)
 
 
+def test_hall_meters_give_their_share(spark):
+    from pyspark.sql import functions as F
+
+    from cragpulse.functions.html import hall_meter
+
+    pages = {
+        '<meter class="hall-load" max="80" value="20">': 25.0, "<meter value='9' max='12' class='big hall-load'></meter>": 75.0,
+        '<!-- <meter class="hall-load" max="80" value="20"> -->': None, '<meter class="hall-load" max="0" value="20">': None,
+        '<meter class="hall-loads" max="8" value="2">': None, '<meter class="hall-load" value="2">': None, "": None,
+        '<meter class="air" max="8" value="2"><meter class="hall-load" max="8" value="4">': 50.0,
+    }
+    rows = spark.createDataFrame([(p,) for p in pages], "body string").select("body", hall_meter(F.col("body")).alias("v"))
+    assert dict(map(tuple, rows.collect())) == pages
+
+
 def test_unknown_and_unrouted_gyms(cases):
     assert cases[("Mystery Halle", 100)] == (None, False, "unknown_scraper")
     assert cases[("Lost Halle", 100)] == (None, False, "no_route")
