@@ -233,7 +233,8 @@ def fit_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     chosen = labelled.select("_id", "_lang", F.row_number().over(by_hash).alias("_rank"))
     chosen = chosen.where(F.col("_rank") <= TEXTS_PER_LANGUAGE).select("_id", "_lang").distinct()
     starts = F.sequence(F.lit(0), F.length("_text"), F.lit(PASSAGE_CHARS))
-    passages = labelled.join(chosen, ["_id", "_lang"]).select("_id", "_lang", "_text", F.explode(starts).alias("_start")).select(
+    # A bounded number of ids for each language, so texts stay where they are.
+    passages = labelled.join(F.broadcast(chosen), ["_id", "_lang"]).select("_id", "_lang", "_text", F.explode(starts).alias("_start")).select(
         "_id", "_lang", "_start", F.substr("_text", F.col("_start") + 1, F.lit(PASSAGE_CHARS)).alias("_passage")
     )
     by_place = Window.partitionBy("_lang").orderBy(F.xxhash64("_id", "_start"), "_id", "_start", "_passage")
