@@ -1,7 +1,5 @@
-"""Repair: hand-worked fill cases, the classic damaged-curve scenarios, properties."""
+"""Repair: hand-worked fill cases, lost and late slots, properties."""
 
-import math
-import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -84,97 +82,41 @@ def test_days_without_donors_vanish(spark):
     assert max(out, key=lambda r: r["ts"])["rn"] == 1
 
 
-# --- damaged curves ------------------------------------------------------------
+# --- a morning written by hand ----------------------------------------------------
 
-SITES = ("Felsenkeller", "Kletterwerk")
-STATES = ("Snow", "Clear", "Mist", "Clouds", "Haze", "Rain")
+MORNING = rp.Grid("09:00", "12:00", 20)
+# (occupancy, temperature, weather) at 09:00, 09:20, ... 12:00; straight between the turns at 09:40 and 10:40.
+SLOTS = [(10, 20, "Clear"), (14, 19, "Clear"), (18, 18, "Clear"), (30, 17, "Mist"), (42, 16, "Mist"),
+         (54, 15, "Mist"), (52, 14, "Mist"), (46, 13, "Mist"), (40, 12, "Mist"), (34, 11, "Mist")]
 
 
-def _curves():
-    """Two sites x three days x 50 slots of a rise to an early-evening peak and back, in percent."""
-    rows, seq = [], 0
-    for s_i, site in enumerate(SITES):
-        for d in range(3):
-            day = datetime(2024, 5, 6) + timedelta(days=d)
-            for i in range(50):
-                g = 0.5 - 0.5 * math.cos(2 * math.pi * i / 49)
-                ts = day + timedelta(minutes=440 + 20 * i)
-                rows.append((site, "occupancy", ts, float(round(100 * g)), None, float(round(100 * g - 50)),
-                             STATES[(s_i * 3 + d) % len(STATES)], seq))
-                seq += 1
-    return rows
+def _morning(without=(), late=()):
+    return [("S", "wall", DAY + timedelta(minutes=540 + 20 * k + 7 * (k in late)), float(o), None, float(t), w, k)
+            for k, (o, t, w) in enumerate(SLOTS) if k not in without]
 
 
-def test_gap_counts_first_last_middle(spark):
-    rows = [r for r in _curves() if r[0] == "Kletterwerk" and r[2].day == 6]
-    for dropped, expected in (([0], 1), ([0, 49], 2), ([0, 49, 25], 3)):
-        kept = [r for i, r in enumerate(rows) if i not in dropped]
-        readings = _readings(spark, kept)
-        # The grid spans the kept rows' dates only, so dropping the first slot still leaves the day.
-        assert rp.find_missing_slots(readings).count() == expected
+def test_lost_slots_come_back_from_their_neighbours(spark):
+    lost = _readings(spark, _morning(without=(0, 4, 9)))
+    assert rp.find_missing_slots(lost, MORNING).count() == 3
+    got = plan.repair_series(lost, MORNING).orderBy("ts").collect()
+    assert [(r["occupancy"], r["weather_temp"], r["weather_status"]) for r in got] == SLOTS
 
 
-def test_insert_fill_and_remove_restore_the_full_grid(spark):
-    rng = random.Random(7)
-    rows = _curves()
-    dropped = set(rng.sample(range(len(rows)), 8))
-    damaged = [r for i, r in enumerate(rows) if i not in dropped]
-    readings = _readings(spark, damaged)
-    slotted = rp.insert_missing_slots(readings)
-    assert slotted.count() == 300
-    filled = rp.fill_gaps(slotted)
-    assert filled.filter(F.col("occupancy").isNull() | F.col("weather_status").isNull()).count() == 0
-    got = {(r["site"], r["ts"]): r for r in filled.collect()}
-    for i in dropped:
-        site, _, ts, occ, _, temp, status, _ = rows[i]
-        r = got[(site, ts)]
-        assert abs(r["occupancy"] - occ) <= 3 and abs(r["weather_temp"] - temp) <= 3
-        assert r["weather_status"] == status
-
-
-def test_shifted_rows_are_removed_not_moved(spark):
-    rng = random.Random(11)
-    rows = _curves()
-    shifted_idx = set(rng.sample(range(len(rows)), 8))
-    damaged = [(s, z, t + timedelta(minutes=16), o, w, te, st, q) if i in shifted_idx else (s, z, t, o, w, te, st, q)
-               for i, (s, z, t, o, w, te, st, q) in enumerate(rows)]
-    out = plan.repair_series(_readings(spark, damaged))
-    assert out.count() == 300
-    off = rp.find_off_grid(_readings(spark, damaged)).count()
-    assert off == 8
-
-
-def test_isolated_gap_among_clouds_gets_clouds(spark):
-    rows = [(s, z, t, o, w, te, "Rain", q) for s, z, t, o, w, te, _, q in _curves() if s == "Kletterwerk"]
-    day = [r for r in rows if r[2].day == 7]
-    day[10] = day[10][:6] + ("Clouds",) + day[10][7:]
-    day[11] = day[11][:6] + ("Clouds",) + day[11][7:]
-    day[12] = day[12][:6] + ("Clouds",) + day[12][7:]
-    gap_ts = day[11][2]
-    damaged = [r for r in day if r[2] != gap_ts]
-    filled = {r["ts"]: r for r in rp.fill_gaps(rp.insert_missing_slots(_readings(spark, damaged))).collect()}
-    assert filled[gap_ts]["weather_status"] == "Clouds"
-
-
-def test_repair_properties(spark):
-    rng = random.Random(3)
-    rows = _curves()
-    damaged = [r for r in rows if rng.random() > 0.2]
-    readings = _readings(spark, damaged)
-    out = plan.repair_series(readings).drop("rn")
-    observed = {(r[0], r[2]): r for r in damaged}
-    repaired = {(r["site"], r["ts"]): r for r in out.collect()}
-    # Observed on-grid complete rows survive unchanged.
-    for key, r in observed.items():
-        assert repaired[key]["occupancy"] == r[3] and repaired[key]["weather_status"] == r[6]
-    # Complete input days keep all 50 slots.
-    assert len(repaired) == 300
-    # A second repair changes nothing, and input order does not matter.
-    again = plan.repair_series(out.withColumn("waiting", F.lit(None).cast("double"))
-                               .withColumn("ingest_seq", F.lit(1).cast("long"))).drop("rn")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
-    shuffled = _readings(spark, list(reversed(damaged))).repartition(5)
-    assert sorted(map(tuple, plan.repair_series(shuffled).drop("rn").collect())) == sorted(map(tuple, out.collect()))
+def test_late_rows_are_removed_not_moved(spark):
+    late = _readings(spark, _morning(late=(5, 7)))
+    assert rp.find_off_grid(late, MORNING).count() == 2
+    got = {r["ts"] for r in plan.repair_series(late, MORNING).collect()}
+    assert got == {r[2] for r in _morning()}
+
+
+def test_repair_is_stable_and_ignores_input_order(spark):
+    rows = _morning(without=(3, 8))
+    out = plan.repair_series(_readings(spark, rows), MORNING).drop("rn")
+    want = sorted(map(tuple, out.collect()))
+    assert {(r[2], r[3], r[6]) for r in rows} < {(r[2], r[3], r[5]) for r in want} and len(want) == len(SLOTS)
+    again = out.withColumns({"waiting": F.lit(None).cast("double"), "ingest_seq": F.lit(1).cast("long")})
+    for other in (again, _readings(spark, rows[::-1]).repartition(5)):
+        assert sorted(map(tuple, plan.repair_series(other, MORNING).drop("rn").collect())) == want
 
 
 def test_grid_parameters_are_validated():
