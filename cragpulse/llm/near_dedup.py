@@ -5,10 +5,12 @@
    from here on, so copies are never compared.
 2. Classes that share a band meet at the smallest id of that band's bucket.
    Two classes that share any bucket share such a centre.
-3. The classes around a centre are compared in tasks of bounded size: first
-   by their minima, then exactly. Of the links found, only a spanning star
-   leaves the task.
-4. Alternating large-star and small-star steps join the stars to components.
+3. The classes around a centre are dealt into blocks of bounded size. Each
+   block is compared with the centre and within itself: first by minima, then
+   exactly. Of the links found, only a spanning star leaves the task.
+4. Classes linked to the centre need no further comparison with one another.
+   Only those that aren't linked to it also meet the other blocks.
+5. Alternating large-star and small-star steps join the stars to components.
 
 With 48 bands of 5 minima, a pair at similarity 0.75 shares no band once in
 some 440,000 cases. The comparison by minima rules out far fewer: together they
@@ -22,7 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cragpulse.llm.components import connected_components
@@ -32,8 +35,8 @@ from cragpulse.session import scratch_path
 
 BANDS, ROWS = 48, 5
 
-#: Classes around a centre are compared in blocks of about so many.
-BLOCK = 1024
+#: Classes around a centre are compared in blocks of about so many, and of about so many bytes of text.
+BLOCK, BLOCK_BYTES = 1024, 16 << 20
 
 #: Copies of one text are dealt over so many keys wherever they must be joined.
 SALTS = 256
@@ -68,9 +71,12 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first set that it is connected to by links of at least ``percent`` similarity."""
-    label = np.arange(len(sets))
+def linked_groups(sets: list[np.ndarray], percent: int, known: np.ndarray) -> np.ndarray:
+    """For each set the first set that it is connected to by links of at least ``percent`` similarity.
+
+    ``known`` holds the first set that each is already known to be connected to, or itself.
+    """
+    label = known.copy()
     marks = minima(sets).astype(np.uint8)
     sizes = np.array([len(s) for s in sets])
     for i, own in enumerate(sets):
@@ -92,7 +98,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
-    """_id, n_shingles, digest of the set, band keys (none for an empty set)."""
+    """_id, n_shingles, n_bytes of the text, digest of the set, band keys (none for an empty set)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
@@ -108,14 +114,57 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
                     [
                         batch.column(0).slice(first, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
+                        pc.binary_length(texts),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
                     ],
-                    names=["_id", "n_shingles", "digest", "bands"],
+                    names=["_id", "n_shingles", "n_bytes", "digest", "bands"],
                 )
 
     id_type = docs.schema["_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"_id {id_type}, n_shingles long, digest binary, bands array<long>")
+    return docs.mapInArrow(sign, f"_id {id_type}, n_shingles long, n_bytes long, digest binary, bands array<long>")
+
+
+def _blocks(row: Column) -> Column:
+    """How many blocks the rows for which ``row`` is true need."""
+    count, size = F.count(F.when(row, 1)), F.sum(F.when(row, F.col("n_bytes")))
+    return F.greatest(F.ceil(count / BLOCK), F.ceil(size / BLOCK_BYTES)).cast("int")
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("_id"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def meet_centre(around: DataFrame) -> DataFrame:
+    """Deal the classes around each centre (centre, _id, n_bytes) into blocks; the centre itself is in all of them."""
+    blocks = around.groupBy("centre").agg(_blocks(F.lit(True)).alias("blocks"))
+    places = F.when(F.col("_id") == F.col("centre"), _every("blocks")).otherwise(F.array(_own("blocks")))
+    return around.join(blocks, "centre").select(
+        "centre", F.explode(places).alias("block"), F.lit(0).alias("apart_block"), "_id", F.col("_id").alias("known"), "n_bytes"
+    )
+
+
+def meet_others(compared: DataFrame) -> DataFrame:
+    """Let each class that isn't linked to its centre meet all others around it.
+
+    ``compared`` has centre, _id, known (the smallest id that a class is linked
+    to so far) and n_bytes. The classes apart from the centre are cut into
+    blocks of their own, and each of these meets each block of all classes.
+    """
+    compared, apart = compared.distinct(), F.col("known") != F.col("centre")
+    blocks = (
+        compared.groupBy("centre")
+        .agg(_blocks(F.lit(True)).alias("blocks"), _blocks(apart).alias("apart_blocks"))
+        .where("blocks > 1 AND apart_blocks > 0")
+    )
+    as_any = F.transform(_every("apart_blocks"), lambda k: F.struct(_own("blocks").alias("block"), k.alias("apart_block")))
+    as_apart = F.transform(_every("blocks"), lambda k: F.struct(k.alias("block"), _own("apart_blocks").alias("apart_block")))
+    places = F.when(apart, F.array_union(as_any, as_apart)).otherwise(as_any)
+    return compared.join(blocks, "centre").select("centre", F.inline(places), "_id", "known", "n_bytes")
 
 
 def group_near_copies(
@@ -141,17 +190,9 @@ def group_near_copies(
 
     classes = signed.where("_id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(F.min("_id").alias("first"))
     firsts = signed.join(classes.withColumnRenamed("first", "_id"), ["digest", "_id"])
-    banded = firsts.select("_id", F.explode("bands").alias("band"))
+    banded = firsts.select("_id", "n_bytes", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("_id").alias("centre"), F.max("_id").alias("last")).where("centre < last")
-    around = banded.join(buckets, "band").select("centre", "_id").distinct()
-
-    blocks = around.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int")
-    meetings = (
-        around.join(blocks, "centre")
-        .select("centre", "_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("centre", "_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
+    around = banded.join(buckets, "band").select("centre", "_id", "n_bytes").distinct()
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("_id").combine_chunks()
@@ -159,17 +200,29 @@ def group_near_copies(
         hasher = RunHasher()
         for _, texts in byte_groups(texts_of(group.column("_text").combine_chunks())):
             sets += shingle_sets(texts, hasher, words)
-        filled = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)
-        label = linked_groups([sets[i] for i in filled], percent) if len(filled) else filled
-        inner = np.flatnonzero(label != np.arange(len(label)))
-        ids = group.column("_id")
-        return pa.table({"u": ids.take(pa.array(filled[inner])), "v": ids.take(pa.array(filled[label[inner]]))})
-
-    links = (
-        docs.join(meetings, "_id")
-        .groupBy("centre", "low", "high")
-        .applyInArrow(compare, f"u {id_type}, v {id_type}")
-    )
+        filled = [i for i, s in enumerate(sets) if len(s)]
+        group = group.take(pa.array(filled, pa.int64())).combine_chunks()
+        if filled:
+            codes = group.column("known").combine_chunks().dictionary_encode().indices.to_numpy()
+            known = np.unique(codes, return_index=True)[1][codes]
+            label = linked_groups([sets[i] for i in filled], percent, known)
+            group = group.set_column(group.column_names.index("known"), "known", group.column("_id").take(pa.array(label)))
+        return group.select(["centre", "_id", "known", "n_bytes"])
+
+    def compared(meetings: DataFrame, name: str) -> DataFrame:
+        """The meetings' classes with the smallest id that each is linked to, written and read again."""
+        (
+            docs.join(meetings, "_id")
+            .groupBy("centre", "block", "apart_block")
+            .applyInArrow(compare, f"centre {id_type}, _id {id_type}, known {id_type}, n_bytes long")
+            .write.parquet(f"{path}_{name}")
+        )
+        return spark.read.parquet(f"{path}_{name}")
+
+    near_centre = compared(meet_centre(around), "centre")
+    # Written first, so that Spark knows how few texts are still needed.
+    meet_others(near_centre).write.parquet(f"{path}_apart")
+    links = near_centre.unionByName(compared(spark.read.parquet(f"{path}_apart"), "others")).select("_id", "known")
     roots = connected_components(links)
     named = classes.join(roots, classes["first"] == roots["u"], "left").select(
         "digest", F.coalesce("v", "first").alias("component_id")
