@@ -201,7 +201,7 @@ def group_near_copies(
         for _, texts in byte_groups(texts_of(group.column("_text").combine_chunks())):
             sets += shingle_sets(texts, hasher, words)
         filled = [i for i, s in enumerate(sets) if len(s)]
-        group = group.take(pa.array(filled, pa.int64())).combine_chunks()
+        group = group.drop_columns("_text").take(pa.array(filled, pa.int64())).combine_chunks()
         if filled:
             codes = group.column("known").combine_chunks().dictionary_encode().indices.to_numpy()
             known = np.unique(codes, return_index=True)[1][codes]

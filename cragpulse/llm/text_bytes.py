@@ -14,7 +14,7 @@ import pyarrow as pa
 
 #: Texts are handled in groups of about so many bytes, which bounds a task's memory:
 #: hashing takes some fifty bytes for each byte of a group.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 #: Tokenizers take less, and gain from repeats within a group.
 TOKEN_GROUP_BYTES = 4 << 20
