@@ -211,8 +211,10 @@ def group_near_copies(
 
     def compared(meetings: DataFrame, name: str) -> DataFrame:
         """The meetings' classes with the smallest id that each is linked to, written and read again."""
+        # The meetings are written first, so that Spark knows how few texts are needed.
+        meetings.write.parquet(f"{path}_{name}_meetings")
         (
-            docs.join(meetings, "_id")
+            docs.join(spark.read.parquet(f"{path}_{name}_meetings"), "_id")
             .groupBy("centre", "block", "apart_block")
             .applyInArrow(compare, f"centre {id_type}, _id {id_type}, known {id_type}, n_bytes long")
             .write.parquet(f"{path}_{name}")
@@ -220,9 +222,7 @@ def group_near_copies(
         return spark.read.parquet(f"{path}_{name}")
 
     near_centre = compared(meet_centre(around), "centre")
-    # Written first, so that Spark knows how few texts are still needed.
-    meet_others(near_centre).write.parquet(f"{path}_apart")
-    links = near_centre.unionByName(compared(spark.read.parquet(f"{path}_apart"), "others")).select("_id", "known")
+    links = near_centre.unionByName(compared(meet_others(near_centre), "others")).select("_id", "known")
     roots = connected_components(links)
     named = classes.join(roots, classes["first"] == roots["u"], "left").select(
         "digest", F.coalesce("v", "first").alias("component_id")
@@ -248,5 +248,12 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Columns stay as they are. Of rows that repeat both id and text one stays.
     """
-    dropped = group_near_copies(docs, id_col, text_col).where("NOT kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(docs.columns)
+    judged = group_near_copies(docs, id_col, text_col).groupBy(F.col(id_col).alias("_id"))
+    special = judged.agg(F.bool_or(~F.col("kept")).alias("_dropped"), F.count(F.lit(1)).alias("_rows"))
+    path = scratch_path(docs.sparkSession, "near_copies")
+    special.where("_dropped OR _rows > 1").write.parquet(path)
+    special = docs.sparkSession.read.parquet(path)
+    # Most ids are neither dropped nor repeated, and their texts need not be shuffled.
+    same = docs[id_col].eqNullSafe(special["_id"])
+    repeated = docs.join(special.where("NOT _dropped"), same, "left_semi").dropDuplicates([id_col, text_col])
+    return docs.join(special, same, "left_anti").unionByName(repeated)

@@ -9,7 +9,7 @@ Python worker keeps their encodings.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import lru_cache
 from typing import Any
 
@@ -22,6 +22,9 @@ from cragpulse.llm.text_bytes import pieces, raw_bytes, restart_points
 MEMO_BYTES = 192 << 20
 _ENTRY_BYTES = 200
 
+#: Pieces given to a tokenizer at once; its own results take far more memory than the values kept.
+_AT_ONCE = 4096
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Any:
@@ -36,7 +39,7 @@ def load_tokenizer(path: str) -> Any:
 
 
 class PieceMemo:
-    """Remembers the value of each piece until the memo is full, then starts afresh."""
+    """Remembers the value of each piece; when full, it keeps only those wanted again just then."""
 
     def __init__(self, compute: Callable[[list[str]], Sequence[Any]], limit: int = MEMO_BYTES) -> None:
         self._compute, self._limit = compute, limit
@@ -45,14 +48,21 @@ class PieceMemo:
 
     def __call__(self, wanted: list[str]) -> list[Any]:
         if self._size > self._limit:
-            self._values, self._size = {}, 0
+            self._values = {piece: self._values[piece] for piece in wanted if piece in self._values}
+            self._size = _memo_size(self._values)
         known = self._values
         new = [piece for piece in wanted if piece not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        self._size += sum(map(len, new)) * 2 + _ENTRY_BYTES * len(new)
+        for start in range(0, len(new), _AT_ONCE):
+            part = new[start : start + _AT_ONCE]
+            known.update(zip(part, self._compute(part), strict=True))
+        self._size += _memo_size(new)
         return [known[piece] for piece in wanted]
 
 
+def _memo_size(strings: Collection[str]) -> int:
+    return 2 * sum(map(len, strings)) + _ENTRY_BYTES * len(strings)
+
+
 def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct pieces of the texts, the piece at each place, and each text's first place (and the end)."""
     data, bounds = raw_bytes(texts)
