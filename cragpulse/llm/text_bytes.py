@@ -105,12 +105,22 @@ class RunHasher:
         return mixed((prefix[ends] - prefix[starts]) * self._inverses[starts])
 
 
-def restart_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+#: Marks that such tokenizers part from letters and that occur in no special token.
+MARKS = np.zeros(256, bool)
+MARKS[list(b",.;:!?")] = True
+
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+
+
+def restart_points(data: np.ndarray, bounds: np.ndarray, at_marks: bool = False) -> np.ndarray:
     """Offsets at which tokenizers that never join a character to following white space can restart.
 
     These are the bounds of the texts and each ASCII white space that follows
     a character which surely isn't white space (a visible ASCII character or
-    one of two bytes from U+00C0).
+    one of two bytes from U+00C0). With ``at_marks``, for tokenizers that first
+    part runs of letters from other characters, also each of ``MARKS`` that
+    follows an ASCII letter.
     """
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
@@ -119,6 +129,9 @@ def restart_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before, ahead = data[spaces - 1], data[spaces - 2]
     visible = (before > 0x20) & (before < 0x7F) | (before >= 0x80) & (ahead >= 0xC3) & (ahead <= 0xDF)
     cut[spaces[visible]] = True
+    if at_marks:
+        marks = np.flatnonzero(MARKS[data[1:]]) + 1
+        cut[marks[LETTERS[data[marks - 1]]]] = True
     return np.flatnonzero(cut)
 
 
