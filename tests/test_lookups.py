@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from math import asin, cos, radians, sin, sqrt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from cragpulse.operators.asof import last_known
 from cragpulse.operators.nearest import nearest_weather
 from cragpulse.operators.similar_names import errors_within, suggest_gyms
 from cragpulse.operators.weather import restore_weather
+from cragpulse.session import checkpoint_root
 
 GYMS = "gym_id long, gym_name string, location string, lat double, lon double"
 
@@ -66,6 +68,22 @@ def test_nearest_weather_equals_all_distances(spark):
             assert (r.place, r.distance_km, r.weather_temp, r.weather_status) == (None,) * 4
 
 
+def test_nearest_weather_stores_only_what_lacks_weather(spark):
+    gyms = spark.range(400).selectExpr("id AS gym_id", "concat('g', id) AS gym_name", "concat('p', id % 2) AS location",
+                                       "48.0D + id % 2 AS lat", "11.0D AS lon")
+    runs = spark.range(300).withColumnRenamed("id", "run_id")
+    weather = runs.selectExpr("run_id", "explode(array('p0', 'p1')) AS location", "1.0D AS weather_temp", "'Rain' AS weather_status")
+
+    def stored():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark)).rglob("*") if f.is_file())
+
+    before = stored()
+    got = nearest_weather(gyms, runs, weather.where("run_id > 0 OR location = 'p0'"))
+    assert got.where("distance_km > 100").selectExpr("run_id", "place", "gym_id % 2").distinct().collect() == [(0, "p0", 1)]
+    assert got.count() == 400 * 300
+    assert stored() - before < 500_000
+
+
 def test_missing_weather_comes_from_the_latest_run_of_the_slot(spark):
     at = datetime(2024, 1, 10, 12, 20)  # 11:20 UTC
     readings = spark.createDataFrame(
