@@ -212,3 +212,12 @@ def test_first_iframe_counts_even_without_source(spark):
     pages = [("<iframe class='x'></iframe><iframe src='/b'></iframe>", None), ("<iframe src='/a?x=1&amp;y=2'></iframe>", "/a?x=1&y=2")]
     df = spark.createDataFrame(pages, "page string, src string").select(html.iframe_src(F.col("page")), "src")
     assert all(found == wanted for found, wanted in df.collect())
+
+
+def test_scan_tasks_do_not_sort_the_parsed_responses(spark):
+    payloads = spark.createDataFrame([_payload(1, "GET", "https://a.example.com", 200, "left: 5%")], PAYLOADS_SCHEMA)
+    gyms, routes = spark.createDataFrame([], GYMS_SCHEMA), spark.createDataFrame([], ROUTES_SCHEMA)
+    parsed = ex.parsed_responses(payloads, ex.gym_endpoints(gyms, routes))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from the result down to the scan: the pick comes after the exchange by run.
+    assert plan.rindex("max_by") < plan.index("Exchange hashpartitioning(run_id")
