@@ -5,8 +5,8 @@ two landed tables). A run's responses may arrive over several micro-batches
 and after rows of later runs, so readings are not emitted row by row.
 Instead each micro-batch, in ``foreachBatch``:
 
-1. lands its raw rows in a table laid out by the UTC date the run started,
-   which is the only time the stream is read;
+1. notes the runs it touches and lands its raw rows in a table laid out by the
+   UTC date the run started;
 2. recomputes the batch ingest for every run the micro-batch touched, from
    everything landed so far for those runs;
 3. puts the result in place of those runs' earlier readings, in a table laid
@@ -104,17 +104,18 @@ class StreamingIngest:
         bid = f"{batch_id:012d}"
         if snapshot_exists(self.spark, self.board, bid):
             return
-        batch = batch.persist()
+        # Only the runs are kept at hand, not the responses: a file may hold any number of them.
+        touched = batch.select("run_id", "run_day").distinct().persist()
         try:
             if self.landed.append(batch, bid, day="run_day"):
-                self._recompute(batch, bid)
+                self._recompute(touched, bid)
         finally:
-            batch.unpersist()
+            touched.unpersist()
 
-    def _recompute(self, batch: DataFrame, bid: str) -> None:
+    def _recompute(self, batch_runs: DataFrame, bid: str) -> None:
         """Ingest the runs of the micro-batch again and replace their readings."""
-        runs = batch.select("run_id").distinct()
-        days = [r["run_day"] for r in batch.select("run_day").distinct().collect()]
+        runs = batch_runs.select("run_id").distinct()
+        days = [r["run_day"] for r in batch_runs.select("run_day").distinct().collect()]
         rows = self.landed.read(days=days).join(runs, "run_id", "left_semi")
         payloads = rows.filter(F.col("kind") == "payload").select("p.*")
         weather = rows.filter(F.col("kind") == "weather").select("w.*")

@@ -13,7 +13,7 @@ from cragpulse.operators.series import latest_reading
 from cragpulse.plans.ingest import IngestInputs, ingest_batch
 from cragpulse.sources.history import load_history
 from cragpulse.sources.tables import TableSet
-from cragpulse.streaming.ingest import StreamingIngest
+from cragpulse.streaming.ingest import StreamingIngest, tagged_union
 from cragpulse.streaming.profiles import StreamingProfile
 
 SCALE = "sf0.001"
@@ -89,3 +89,15 @@ def test_profile_stream_equals_batch(spark, workdir):
     log = spark.read.schema(tables.occupancy_log().schema).parquet(*staged)
     want = weekday_profile(load_history(log, tables.zone_layouts()))
     assert frames.spark_rows(job.profile()) == frames.spark_rows(want)
+
+
+def test_responses_of_a_batch_are_not_held_in_memory(spark, workdir, monkeypatch):
+    tables = TableSet(spark, frames.data_dir(SCALE))
+    batch = tagged_union(tables.payloads(), tables.weather_obs())
+    frame, held = type(batch), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: held.append(self.columns) or persist(self, *level))
+    ingest = StreamingIngest(spark, tables, workdir)
+    ingest.process(batch, 0)
+    assert held and not any({"p", "body"} & set(columns) for columns in held)
+    assert ingest.live_board().count() > 0
