@@ -41,6 +41,9 @@ BLOCK, BLOCK_BYTES = 1024, 16 << 20
 #: Copies of one text are dealt over so many keys wherever they must be joined.
 SALTS = 256
 
+#: Bits of the map by which most texts that nobody needs are left where they are; it takes 4 MB however many texts there are.
+NEEDED_BITS = 1 << 25
+
 #: How far below the wanted similarity the share of equal minima may lie before a pair is ruled out;
 #: five standard deviations of the estimate at 0.75, so that this loses less than the bands do.
 MARGIN = 0.15
@@ -167,6 +170,20 @@ def meet_others(compared: DataFrame) -> DataFrame:
     return compared.join(blocks, "centre").select("centre", F.inline(places), "_id", "known", "n_bytes")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``_id`` occurs in ``wanted``, and some that only share a bit with one that does."""
+    place = F.pmod(F.xxhash64("_id"), F.lit(NEEDED_BITS)) + 1
+    marks = (
+        wanted.select(place.alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("_part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_marks"))
+    )
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(place) == F.col("_part")) & (F.getbit(byte, at % 8) == 1)
+    return rows.join(F.broadcast(marks), found).select(*rows.columns)
+
+
 def group_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, words: int = WORDS
 ) -> DataFrame:
@@ -190,9 +207,11 @@ def group_near_copies(
 
     classes = signed.where("_id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(F.min("_id").alias("first"))
     firsts = signed.join(classes.withColumnRenamed("first", "_id"), ["digest", "_id"])
-    banded = firsts.select("_id", "n_bytes", F.explode("bands").alias("band"))
+    # Dealt out by band once, for the buckets and for their join alike.
+    banded = firsts.select("_id", F.explode("bands").alias("band")).repartition("band")
     buckets = banded.groupBy("band").agg(F.min("_id").alias("centre"), F.max("_id").alias("last")).where("centre < last")
-    around = banded.join(buckets, "band").select("centre", "_id", "n_bytes").distinct()
+    sizes = signed.where("n_shingles > 0").groupBy("_id").agg(F.max("n_bytes").alias("n_bytes"))
+    around = banded.join(buckets, "band").select("centre", "_id").distinct().join(sizes, "_id").select("centre", "_id", "n_bytes")
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("_id").combine_chunks()
@@ -213,8 +232,10 @@ def group_near_copies(
         """The meetings' classes with the smallest id that each is linked to, written and read again."""
         # The meetings are written first, so that Spark knows how few texts are needed.
         meetings.write.parquet(f"{path}_{name}_meetings")
+        met = spark.read.parquet(f"{path}_{name}_meetings")
         (
-            docs.join(spark.read.parquet(f"{path}_{name}_meetings"), "_id")
+            likely_among(docs, met)
+            .join(met, "_id")
             .groupBy("centre", "block", "apart_block")
             .applyInArrow(compare, f"centre {id_type}, _id {id_type}, known {id_type}, n_bytes long")
             .write.parquet(f"{path}_{name}")
