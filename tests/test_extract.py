@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cragpulse.operators import extract as ex
 from cragpulse.plans.ingest import IngestInputs, ingest_batch
+from cragpulse.sources import tables
 from cragpulse.sources.tables import (GYMS_SCHEMA, PAYLOADS_SCHEMA, ROUTES_SCHEMA,
                                       WEATHER_OBS_SCHEMA, ZONE_LAYOUTS_SCHEMA)
 
@@ -221,3 +223,12 @@ def test_scan_tasks_do_not_sort_the_parsed_responses(spark):
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     # The plan is printed from the result down to the scan: the pick comes after the exchange by run.
     assert plan.rindex("max_by") < plan.index("Exchange hashpartitioning(run_id")
+
+
+def test_tasks_grow_with_the_responses(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 2)
+    board = "https://board.example.org/halls"
+    read = _run(spark, [_payload(i, "GET", board, 200, "", run=i) for i in range(60)]).read_gyms()
+    shares = read.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(s[1] for s in shares) == 60 * len(GYMS)
+    assert len(shares) == 30 and max(s[1] for s in shares) < 60
