@@ -41,7 +41,8 @@ BLOCK, BLOCK_BYTES = 1024, 16 << 20
 #: Copies of one text are dealt over so many keys wherever they must be joined.
 SALTS = 256
 
-#: Bits of the map by which most texts that nobody needs are left where they are; it takes 4 MB however many texts there are.
+#: Bits of the map by which most texts that nobody compares are left where they are.
+#: It takes some 20 MB at most, however many texts there are.
 NEEDED_BITS = 1 << 25
 
 #: How far below the wanted similarity the share of equal minima may lie before a pair is ruled out;
@@ -172,15 +173,11 @@ def meet_others(compared: DataFrame) -> DataFrame:
 
 def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``_id`` occurs in ``wanted``, and some that only share a bit with one that does."""
-    place = F.pmod(F.xxhash64("_id"), F.lit(NEEDED_BITS)) + 1
-    marks = (
-        wanted.select(place.alias("place"))
-        .groupBy(F.bitmap_bucket_number("place").alias("_part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_marks"))
-    )
-    at = F.bitmap_bit_position(place).cast("int")
-    byte = F.conv(F.hex(F.substring("_marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = (F.bitmap_bucket_number(place) == F.col("_part")) & (F.getbit(byte, at % 8) == 1)
+    place = F.pmod(F.xxhash64("_id"), F.lit(NEEDED_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marked = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit"))
+    marks = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(marked).alias("_marks"))
+    found = (word == F.col("_word")) & (F.getbit("_marks", bit) == 1)
     return rows.join(F.broadcast(marks), found).select(*rows.columns)
 
 
