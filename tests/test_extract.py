@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cragpulse.functions import html
 from cragpulse.operators import extract as ex
 from cragpulse.plans.ingest import IngestInputs, ingest_batch
 from cragpulse.sources import tables
@@ -232,3 +233,11 @@ def test_tasks_grow_with_the_responses(spark, monkeypatch):
     shares = read.groupBy(F.spark_partition_id()).count().collect()
     assert sum(s[1] for s in shares) == 60 * len(GYMS)
     assert len(shares) == 30 and max(s[1] for s in shares) < 60
+
+
+def test_pages_are_searched_once_and_only_if_they_can_hold_the_number(spark):
+    bodies = ["<i style='left: 12%'>", "left: x% left: 7%", "left: soon", "no number", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    read = rows.select("i", html.first_left(F.col("body")).alias("n"))
+    assert [r["n"] for r in read.orderBy("i").collect()] == [12.0, 7.0, None, None, None]
+    assert "RLIKE" not in read._jdf.queryExecution().optimizedPlan().toString()
